@@ -106,9 +106,14 @@ def label_bool(col, yes: str = "Yes", no: str = "No") -> Column:
 
 # --- text --------------------------------------------------------------------
 
+# White space as Python's str.strip() knows it: ASCII controls \t \n \v \f
+# \r, the separators 0x1C-0x1F, NEL and every Unicode space separator.
+_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x{0085}\p{Z}]"
+
+
 def strip_text(col) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(_c(col), r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(_c(col), f"^{_SPACE}+|{_SPACE}+$", "")
 
 
 def inr_text(col) -> Column:
