@@ -18,13 +18,16 @@ from carelens.operators.small import broadcast_if_small
 
 # --- over the base tables --------------------------------------------------------
 
+def billing_by_month_unordered(billing: DataFrame) -> DataFrame:
+    """Invoiced final amount and invoice rows per billing month (streaming-safe: no sort)."""
+    return billing.groupBy(F.date_format("Date", "yyyy-MM").alias("Month")).agg(
+        F.sum("Final_Amount").alias("TotalRevenue"), F.count("InvoiceID").alias("TotalInvoices")
+    )
+
+
 def billing_by_month(billing: DataFrame) -> DataFrame:
     """Invoiced final amount and invoice rows per billing month, newest first."""
-    return (
-        billing.groupBy(F.date_format("Date", "yyyy-MM").alias("Month"))
-        .agg(F.sum("Final_Amount").alias("TotalRevenue"), F.count("InvoiceID").alias("TotalInvoices"))
-        .orderBy(F.desc_nulls_last("Month"))
-    )
+    return billing_by_month_unordered(billing).orderBy(F.desc_nulls_last("Month"))
 
 
 def clinician_productivity(clinicians: DataFrame, appointments: DataFrame, billing: DataFrame) -> DataFrame:
