@@ -12,17 +12,31 @@ def _c(col) -> Column:
 
 # --- dates -----------------------------------------------------------------
 
+# Shapes of a booking day the front desk writes: year-month-day, or
+# day/month/year; day and month may be unpadded.
+ISO_DAY = r"^\d{4}-\d{1,2}-\d{1,2}$"
+DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}$"
+
+
 def parse_mixed_date(col="appointment_date") -> Column:
     """Parse booking-day text written either way the front desk writes it.
 
     Text containing ``/`` is day/month/year (unpadded day and month allowed),
-    anything else year-month-day. Missing, empty or impossible text gives
-    NULL rather than failing the job.
+    anything else year-month-day. Missing, empty, impossible (``2024-02-30``)
+    or otherwise shaped text gives NULL rather than failing the job.
+
+    The shape is checked first and the text then goes through Spark's
+    built-in string-to-date cast, which is several times cheaper per row
+    than a pattern-driven parser; day-first text is reordered before the
+    cast.
     """
     text = _c(col)
-    return F.when(text.contains("/"), F.try_to_date(text, "d/M/yyyy")).otherwise(
-        F.try_to_date(text, "yyyy-M-d")
+    parts = F.split(text, "/")
+    day_first = F.when(
+        text.rlike(DAY_FIRST), F.try_to_date(F.concat_ws("-", parts.getItem(2), parts.getItem(1), parts.getItem(0)))
     )
+    iso = F.when(text.rlike(ISO_DAY), F.try_to_date(text))
+    return F.when(text.contains("/"), day_first).otherwise(iso)
 
 
 def date_fixed_flag(col="appointment_date") -> Column:
@@ -106,14 +120,15 @@ def label_bool(col, yes: str = "Yes", no: str = "No") -> Column:
 
 # --- text --------------------------------------------------------------------
 
-# White space as Python's str.strip() knows it: ASCII controls \t \n \v \f
-# \r, the separators 0x1C-0x1F, NEL and every Unicode space separator.
-_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x{0085}\p{Z}]"
+# White space as Python's str.isspace() knows it: the ASCII controls \t \n
+# \v \f \r and 0x1C-0x1F, NEL, and every Unicode space, line and paragraph
+# separator (the last of which is U+3000).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def strip_text(col) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(_c(col), f"^{_SPACE}+|{_SPACE}+$", "")
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def inr_text(col) -> Column:

@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 10_000
 
 
+def persist_small(df: DataFrame) -> DataFrame:
+    """Persist a small aggregate that several actions of one job read
+    (memory and disk; recomputed from lineage if an executor is lost)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 

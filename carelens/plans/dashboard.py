@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carelens import schemas
 from carelens.functions import band_dashboard, crisis_keyword, label_bool, pct, ratio
 from carelens.operators.measures import attended, booked, rows, sum0, with_share
+from carelens.operators.small import persist_small
 
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -462,15 +463,18 @@ def financial_table(v: DataFrame, statuses: list[str] | None = None) -> DataFram
     base = v.where(
         F.col("department").isNotNull() & F.col("payment_status").isNotNull() & F.col("session_fee").isNotNull()
     )
+    # One row per (department, status) first; the status list and the
+    # rollup then read this small persisted table, not the bookings.
+    cells = persist_small(base.groupBy("department", "payment_status").agg(F.sum("session_fee").alias("_fees")))
     if statuses is None:
-        statuses = [r[0] for r in base.select("payment_status").distinct().collect()]
+        statuses = [r[0] for r in cells.select("payment_status").distinct().collect()]
     columns = sorted(set(statuses) | set(CORE_STATUSES))
     status = F.col("payment_status")
-    fee = F.col("session_fee")
-    table = base.rollup("department").agg(
+    fees = F.col("_fees")
+    table = cells.rollup("department").agg(
         F.grouping_id().alias("_g"),
-        *[sum0(F.when(status == s, fee)).alias(s) for s in columns],
-        sum0(fee).alias("Grand_Total"),
+        *[sum0(F.when(status == s, fees)).alias(s) for s in columns],
+        sum0(fees).alias("Grand_Total"),
     )
     billed = F.col("Paid") + F.col("Pending") + F.col("Waived")
     return table.select(

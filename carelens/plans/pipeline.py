@@ -10,6 +10,7 @@ cleaned table, audit, BI extract and every report are derived from it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,19 @@ def _manifest(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
     return out
 
 
+# Report tables are small, independent jobs; submitting several at once keeps
+# the executors busy instead of idling between one tiny job and the next.
+CONCURRENT_WRITES = 4
+
+
+def write_all(frames: dict[str, DataFrame], paths: dict[str, str], concurrency: int = CONCURRENT_WRITES) -> None:
+    """Write each frame to its path as Parquet, ``concurrency`` jobs at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(write_parquet, frames[name], paths[name]) for name in frames]
+        for f in futures:
+            f.result()
+
+
 def sheet_file_name(sheet: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in sheet).lower()
 
@@ -106,17 +120,17 @@ def nightly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "nightly_report_run")
     cleaned = run_clean(spark, data_dir, out_dir)
     outputs = {"visits": f"{out_dir}/visits", "cleaning_audit": f"{out_dir}/cleaning_audit"}
-    write_parquet(bi.bi_export(cleaned), f"{out_dir}/bi_export_parquet")
-    outputs["bi_export"] = f"{out_dir}/bi_export_parquet"
+    frames = {"bi_export": bi.bi_export(cleaned)}
+    paths = {"bi_export": f"{out_dir}/bi_export_parquet"}
     for name, build in NIGHTLY_REPORTS.items():
-        path = f"{out_dir}/reports/{name}"
-        write_parquet(build(cleaned), path)
-        outputs[name] = path
+        frames[name] = build(cleaned)
+        paths[name] = f"{out_dir}/reports/{name}"
     for page in dashboard.PAGES:
         for name, frame in dashboard.page_datasets(cleaned, page).items():
-            path = f"{out_dir}/dashboard/{name}"
-            write_parquet(frame, path)
-            outputs[name] = path
+            frames[name] = frame
+            paths[name] = f"{out_dir}/dashboard/{name}"
+    write_all(frames, paths)
+    outputs.update(paths)
     return _manifest(spark, outputs)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import band_report, crisis_exact, inr_text, pct, ratio
 from carelens.operators.measures import attended, booked, rows, sum0, top_key, top_value
+from carelens.operators.small import persist_small
 
 LOW_ATTENDANCE_THRESHOLD = 0.8
 
@@ -54,12 +55,20 @@ def monthly_trend_pivot(v: DataFrame, years: list[int] | None = None) -> DataFra
     (found with one small distinct query).
     """
     dated = v.where(F.col("appointment_date").isNotNull())
+    # Aggregate to one row per (month, year) first: the pivot and its total
+    # row then work on a few dozen rows, and finding the years present reads
+    # that small persisted table instead of cleaning the log a second time.
+    cells = persist_small(
+        dated.groupBy("month_num", "month", "year").agg(
+            booked().alias("Appts"),
+            F.sum("revenue").alias("Rev"),
+            ratio(attended(), rows()).alias("AttRate"),
+        )
+    )
     if years is None:
-        years = sorted(r[0] for r in dated.select("year").distinct().collect())
-    per_month = dated.groupBy("month_num", "month").pivot("year", years).agg(
-        booked().alias("Appts"),
-        F.sum("revenue").alias("Rev"),
-        ratio(attended(), rows()).alias("AttRate"),
+        years = sorted(r[0] for r in cells.select("year").distinct().collect())
+    per_month = cells.groupBy("month_num", "month").pivot("year", years).agg(
+        F.first("Appts").alias("Appts"), F.first("Rev").alias("Rev"), F.first("AttRate").alias("AttRate")
     )
     names = []
     for measure in ("Appts", "Rev", "AttRate"):

@@ -44,10 +44,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has
+    cores (one unsplittable file) over all of them, so the per-row work
+    before the first shuffle is not confined to one task. An input already
+    split that finely (any large, many-file table) is returned unchanged.
+    Column pruning and pushed filters still reach the scan beneath it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one clinic table ``<data_dir>/<name>.parquet`` with its declared schema."""
     schema = schemas.TABLES[name]
-    return conform(spark.read.parquet(table_path(data_dir, name)), schema, name)
+    return spread(conform(spark.read.parquet(table_path(data_dir, name)), schema, name))
 
 
 def read_visits_raw(spark: SparkSession, data_dir: str) -> DataFrame:
