@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens import schemas
 from carelens.functions import band_dashboard, crisis_keyword, label_bool, pct, ratio
 from carelens.operators.measures import attended, booked, rows, sum0, with_share
 from carelens.operators.small import persist_small
@@ -528,7 +527,3 @@ def page_datasets(v: DataFrame, page: str) -> dict[str, DataFrame]:
     """Every dataset of one dashboard page over (already filtered) bookings."""
     funcs = globals()
     return {name: funcs[name](v) for name in PAGES[page]}
-
-
-def visits_columns() -> list[str]:
-    return schemas.VISITS.fieldNames()

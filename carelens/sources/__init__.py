@@ -5,6 +5,7 @@ from carelens.sources.tables import (
     read_star,
     read_table,
     read_visits_raw,
+    register_views,
     require_columns,
 )
 from carelens.sources.sinks import write_csv, write_parquet
@@ -14,6 +15,7 @@ __all__ = [
     "read_star",
     "read_table",
     "read_visits_raw",
+    "register_views",
     "require_columns",
     "write_csv",
     "write_parquet",

@@ -109,3 +109,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
             for f in schema.fields
         ]
     )
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose tables to ``spark.sql`` under their names, e.g. the cleaned
+    bookings as ``clinic_data`` and the star tables as themselves."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
