@@ -51,10 +51,14 @@ def spread(df: DataFrame) -> DataFrame:
     split that finely (any large, many-file table) is returned unchanged.
     Column pruning and pushed filters still reach the scan beneath it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot tell;
+        # the input is left as the scan splits it.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
