@@ -211,22 +211,38 @@ TREE_ROOT = "Departments"
 
 def department_revenue_tree(v: DataFrame) -> DataFrame:
     """Department nodes under a root: revenue and attendance %, the root holding
-    total revenue and the revenue-weighted mean of the department rates."""
+    total revenue and the revenue-weighted mean of the department rates.
+
+    One pass: the department rows (a handful) get the root's totals from a
+    window over all of them, and the first department row also emits the
+    root node.
+    """
     depts = (
         v.where(F.col("department").isNotNull())
         .groupBy("department")
         .agg(sum0("revenue").alias("revenue"), pct(attended(), rows()).alias("attendance_pct"))
     )
-    leaves = depts.select(
-        F.col("department").alias("node"), F.lit(TREE_ROOT).alias("parent"), "revenue", "attendance_pct"
+    everything = Window.partitionBy()
+    totals = depts.select(
+        "*",
+        F.sum("revenue").over(everything).alias("_total"),
+        F.try_divide(F.sum(F.col("revenue") * F.col("attendance_pct")).over(everything), F.sum("revenue").over(everything)).alias("_weighted"),
+        F.row_number().over(Window.orderBy("department")).alias("_rn"),
     )
-    root = depts.agg(
+    leaf = F.struct(
+        F.col("department").alias("node"),
+        F.lit(TREE_ROOT).alias("parent"),
+        F.col("revenue").alias("revenue"),
+        F.col("attendance_pct").alias("attendance_pct"),
+    )
+    root = F.struct(
         F.lit(TREE_ROOT).alias("node"),
         F.lit(None).cast("string").alias("parent"),
-        sum0("revenue").alias("revenue"),
-        F.try_divide(F.sum(F.col("revenue") * F.col("attendance_pct")), F.sum("revenue")).alias("attendance_pct"),
+        F.col("_total").alias("revenue"),
+        F.col("_weighted").alias("attendance_pct"),
     )
-    return leaves.unionByName(root).orderBy(F.asc_nulls_first("parent"), "node")
+    nodes = F.when(F.col("_rn") == 1, F.array(leaf, root)).otherwise(F.array(leaf))
+    return totals.select(F.inline(nodes)).orderBy(F.asc_nulls_first("parent"), "node")
 
 
 def therapist_performance(v: DataFrame) -> DataFrame:

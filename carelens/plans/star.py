@@ -105,41 +105,61 @@ INTEGRITY_CHECKS = [
 def star_integrity_check(
     patients: DataFrame, clinicians: DataFrame, appointments: DataFrame, billing: DataFrame, feedback: DataFrame
 ) -> DataFrame:
-    """Broken references and billing anomalies, one row per check (0 when clean)."""
-    pid = patients.select(F.col("PatientID").alias("_k")).distinct()
-    cid = broadcast_if_small(clinicians.select(F.col("ClinicianID").alias("_k")).distinct())
-    completed_ids = appointments.where(F.col("Status") == "Completed").select(F.col("AppointmentID").alias("_k"))
-    billed_ids = billing.select(F.col("AppointmentID").alias("_k")).distinct()
-
-    def anti(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-        return df.join(keys, F.col(key) == F.col("_k"), "left_anti")
-
-    def count(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.lit(name).alias("check"), F.count(F.lit(1)).alias("issue_count"))
-
-    multi = (
-        billing.groupBy("AppointmentID")
-        .agg(F.count_distinct("InvoiceID").alias("_n"))
-        .where(F.col("_n") >= 2)
-    )
-    postings = billing.agg(
-        F.lit("invoice_double_posted").alias("check"),
-        (F.count(F.lit(1)) - billing.distinct().select(F.count(F.lit(1))).scalar()).alias("issue_count"),
-    )
-    parts = [
-        count("appointment_unknown_patient", anti(appointments, "PatientID", pid)),
-        count("appointment_unknown_clinician", anti(appointments, "ClinicianID", cid)),
-        count("completed_without_invoice", anti(completed_ids.withColumnRenamed("_k", "AppointmentID"), "AppointmentID", billed_ids)),
-        count("invoice_not_completed", anti(billing, "AppointmentID", completed_ids.distinct())),
-        count("appointment_multiple_invoices", multi),
-        postings,
-        count("final_amount_missing", billing.where(F.col("Final_Amount").isNull())),
-        count("feedback_unknown_patient", anti(feedback, "PatientID", pid)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check", F.col("issue_count").cast("long").alias("issue_count"))
+    """Broken references and billing anomalies, one row per check (0 when clean).
+
+    Billing is reduced once: exact copies collapse map-side into one row per
+    distinct posting (the copy count kept), then one row per appointment id.
+    That per-appointment table is already partitioned by ``AppointmentID``,
+    so the full join with appointments shuffles only the appointments side;
+    every appointment and invoice check is then one aggregate over the join.
+    Patient references of appointments and feedback are checked in one
+    anti join.
+    """
+    postings = billing.groupBy(*billing.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_appt = postings.groupBy(F.col("AppointmentID").alias("_b_id")).agg(
+        F.sum("_copies").alias("_rows"),
+        F.count_distinct("InvoiceID").alias("_invoices"),
+        F.sum(F.col("_copies") - 1).alias("_dups"),
+        F.sum(F.when(F.col("Final_Amount").isNull(), F.col("_copies")).otherwise(0)).alias("_no_final"),
+    )
+    clin = broadcast_if_small(clinicians.select(F.col("ClinicianID").alias("_c_id")).distinct())
+    appts = appointments.select("AppointmentID", "ClinicianID", "Status").join(
+        clin, F.col("ClinicianID") == F.col("_c_id"), "left"
+    )
+    both = appts.join(per_appt, F.col("AppointmentID") == F.col("_b_id"), "full")
+    has_appt = F.col("AppointmentID").isNotNull()
+    completed = F.coalesce(F.col("Status") == "Completed", F.lit(False))
+    counts = both.agg(
+        F.count_if(has_appt & F.col("_c_id").isNull()).alias("appointment_unknown_clinician"),
+        F.count_if(has_appt & completed & F.col("_b_id").isNull()).alias("completed_without_invoice"),
+        F.coalesce(F.sum(F.when(~completed, F.col("_rows"))), F.lit(0)).alias("invoice_not_completed"),
+        F.count_if(F.col("_invoices") >= 2).alias("appointment_multiple_invoices"),
+        F.coalesce(F.sum("_dups"), F.lit(0)).alias("invoice_double_posted"),
+        F.coalesce(F.sum("_no_final"), F.lit(0)).alias("final_amount_missing"),
+    )
+    refs = appointments.select("PatientID", F.lit("appointment_unknown_patient").alias("_check")).unionByName(
+        feedback.select("PatientID", F.lit("feedback_unknown_patient").alias("_check"))
+    )
+    known = patients.select(F.col("PatientID").alias("_p_id")).distinct()
+    unknown = refs.join(known, F.col("PatientID") == F.col("_p_id"), "left_anti").groupBy("_check").count()
+    patient_counts = unknown.agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("_check") == c, F.col("count"))), F.lit(0)).alias(c)
+            for c in ("appointment_unknown_patient", "feedback_unknown_patient")
+        ]
+    )
+    ref_row = patient_counts.select(
+        "appointment_unknown_patient", "feedback_unknown_patient"
+    )
+    merged = counts.select(
+        "*",
+        ref_row.select("appointment_unknown_patient").scalar().alias("appointment_unknown_patient"),
+        ref_row.select("feedback_unknown_patient").scalar().alias("feedback_unknown_patient"),
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("issue_count")) for c in INTEGRITY_CHECKS]
+    )
+    return merged.select(F.inline(pairs))
 
 
 # --- over the master table -----------------------------------------------------------

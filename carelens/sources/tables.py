@@ -64,11 +64,14 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one clinic table ``<data_dir>/<name>.parquet`` with its declared schema."""
     schema = schemas.TABLES[name]
-    return spread(conform(spark.read.parquet(table_path(data_dir, name)), schema, name))
+    return conform(spark.read.parquet(table_path(data_dir, name)), schema, name)
 
 
 def read_visits_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "visits_raw")
+    """The raw booking log, spread over all cores: cleaning does its heaviest
+    per-row work (parsing, repairs, map-side deduplication) before its first
+    shuffle."""
+    return spread(read_table(spark, data_dir, "visits_raw"))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
