@@ -1,21 +1,25 @@
 """Merge arriving appointments and invoices into the stored master table.
 
-The master table is stored in hash buckets of ``AppointmentID``. An
-appointment's master rows depend only on its own appointment and billing
-rows (plus the current patient and clinician dimensions), so merging a
-batch means recomputing just the buckets its appointment ids fall in, from
-everything received for those buckets, and overwriting those bucket
-partitions. Received rows are kept per bucket and batch id: merging the same
-batch again after a failure rewrites its own partitions, so it counts once.
-
-An appointment first merged unbilled and later billed therefore ends with
-its billed rows only; one billed twice ends with two rows, exactly as the
-batch master join gives.
+An appointment's master rows depend only on its own appointment row, its
+billing rows and the current patient and clinician dimensions. The stored
+master table and the received appointments are partitioned by appointment
+month; each received invoice is filed under its appointment's month, found
+in the received appointments (a two-column scan), or under a "parked"
+partition while its appointment has not arrived. Merging a batch rebuilds
+only the months it touches -- for a day's new bookings, the current month --
+from the received rows of those months plus the parked invoices, and
+overwrites those month partitions.
+
+Received rows are kept per month and batch id, so merging the same batch
+again after a failure rewrites its own partitions and counts once. An
+appointment first merged unbilled and later billed therefore ends with its
+billed rows only; one billed twice ends with two rows, as the batch master
+join gives. Appointment ids are unique in ``appointments``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens import schemas
@@ -23,35 +27,31 @@ from carelens.operators.master import build_master
 from carelens.sources.tables import conform
 from carelens.streaming.store import overwrite_partitions, read_if_exists
 
-BUCKET = "_bucket"
+MONTH = "_month"
 BATCH = "_batch"
-DEFAULT_BUCKETS = 64
+PARKED = 0
 
 
-def bucket_of(col: str = "AppointmentID", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def month_of(date_col: Column) -> Column:
+    """yyyymm of a day as an int; 0 (the parked partition) when unknown."""
+    return F.coalesce(F.year(date_col) * 100 + F.month(date_col), F.lit(PARKED))
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
 
 class MasterUpsert:
     """Stored master table kept current by merging batches.
 
-    ``patients`` and ``clinicians`` are the current dimensions; ``buckets``
-    sets how finely a merge is confined (more buckets, smaller rewrites).
+    ``patients`` and ``clinicians`` are the current dimensions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store_dir: str,
-        patients: DataFrame,
-        clinicians: DataFrame,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, store_dir: str, patients: DataFrame, clinicians: DataFrame):
         self.spark = spark
         self.store = store_dir.rstrip("/")
         self.patients = patients
         self.clinicians = clinicians
-        self.buckets = buckets
 
     @property
     def master_path(self) -> str:
@@ -60,44 +60,54 @@ class MasterUpsert:
     def _landed(self, table: str) -> str:
         return f"{self.store}/received/{table}"
 
+    def _received(self, table: str, schema) -> DataFrame:
+        return read_if_exists(self.spark, self._landed(table), f"{_ddl(schema)}, {MONTH} int, {BATCH} int")
+
     def merge_batch(self, batch_id: int, appointments: DataFrame | None, billing: DataFrame | None) -> None:
         """Merge one batch (either side may be missing); idempotent per ``batch_id``."""
         touched = []
-        for table, df, schema in (
-            ("appointments", appointments, schemas.APPOINTMENTS),
-            ("billing", billing, schemas.BILLING),
-        ):
-            if df is None:
-                continue
-            landed = conform(df, schema, table).withColumns(
-                {BUCKET: bucket_of("AppointmentID", self.buckets), BATCH: F.lit(batch_id)}
+        if appointments is not None:
+            landed = conform(appointments, schemas.APPOINTMENTS, "appointments").withColumns(
+                {MONTH: month_of(F.col("Date")), BATCH: F.lit(batch_id)}
+            )
+            overwrite_partitions(landed, self._landed("appointments"), [MONTH, BATCH])
+            touched.append(
+                self._received("appointments", schemas.APPOINTMENTS).where(F.col(BATCH) == batch_id).select(MONTH)
+            )
+        if billing is not None:
+            bills = conform(billing, schemas.BILLING, "billing")
+            homes = self._received("appointments", schemas.APPOINTMENTS).select(
+                F.col("AppointmentID").alias("_home_id"), F.col(MONTH)
+            )
+            filed = (
+                bills.join(homes, F.col("AppointmentID") == F.col("_home_id"), "left")
+                .drop("_home_id")
+                .withColumn(MONTH, F.coalesce(F.col(MONTH), F.lit(PARKED)))
+                .withColumn(BATCH, F.lit(batch_id))
             )
-            overwrite_partitions(landed, self._landed(table), [BUCKET, BATCH])
+            overwrite_partitions(filed, self._landed("billing"), [MONTH, BATCH])
             touched.append(
-                self.spark.read.parquet(self._landed(table)).where(F.col(BATCH) == batch_id).select(BUCKET)
+                self._received("billing", schemas.BILLING)
+                .where((F.col(BATCH) == batch_id) & (F.col(MONTH) != PARKED))
+                .select(MONTH)
             )
         if not touched:
             return
-        ids = touched[0]
+        months = touched[0]
         for t in touched[1:]:
-            ids = ids.unionByName(t)
-        # At most ``buckets`` small ints.
-        buckets = sorted(r[0] for r in ids.distinct().collect())
-        if buckets:
-            self._rebuild(buckets)
-
-    def _received(self, table: str, schema, buckets: list[int]) -> DataFrame:
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        df = read_if_exists(self.spark, self._landed(table), f"{ddl}, {BUCKET} int, {BATCH} int")
-        return df.where(F.col(BUCKET).isin(buckets))
-
-    def _rebuild(self, buckets: list[int]) -> None:
-        appts = self._received("appointments", schemas.APPOINTMENTS, buckets)
-        bills = self._received("billing", schemas.BILLING, buckets)
+            months = months.unionByName(t)
+        # At most one small int per month of appointments.
+        keys = sorted(r[0] for r in months.distinct().collect())
+        if keys:
+            self._rebuild(keys)
+
+    def _rebuild(self, months: list[int]) -> None:
+        appts = self._received("appointments", schemas.APPOINTMENTS).where(F.col(MONTH).isin(months))
+        bills = self._received("billing", schemas.BILLING).where(F.col(MONTH).isin([*months, PARKED]))
         master = build_master(
-            appts.drop(BUCKET, BATCH), self.patients, self.clinicians, bills.drop(BUCKET, BATCH)
-        ).withColumn(BUCKET, bucket_of("AppointmentID", self.buckets))
-        overwrite_partitions(master, self.master_path, [BUCKET])
+            appts.drop(MONTH, BATCH), self.patients, self.clinicians, bills.drop(MONTH, BATCH)
+        ).withColumn(MONTH, month_of(F.col("Date")))
+        overwrite_partitions(master, self.master_path, [MONTH])
 
     def run_streams(self, appointments_dir: str, billing_dir: str, max_files_per_trigger: int | None = None) -> None:
         """Merge every appointment and invoice file available now, one

@@ -83,7 +83,7 @@ def test_billing_stream_matches_batch(spark, small_dir, scratch):
 def test_master_upsert_replaces_unbilled_rows_and_ignores_retries(spark, small_dir, scratch):
     t = read_star(spark, small_dir)
     appts, billing = t["appointments"], t["billing"]
-    job = MasterUpsert(spark, f"{scratch}/store", t["patients"], t["clinicians"], buckets=8)
+    job = MasterUpsert(spark, f"{scratch}/store", t["patients"], t["clinicians"])
     job.merge_batch(0, appts, None)
     unbilled = job.master().where(F.col("Amount").isNull()).count()
     assert unbilled == appts.count()
@@ -97,9 +97,21 @@ def test_master_upsert_replaces_unbilled_rows_and_ignores_retries(spark, small_d
 
 def test_master_upsert_streams(spark, small_dir, scratch):
     t = read_star(spark, small_dir)
-    job = MasterUpsert(spark, f"{scratch}/store", t["patients"], t["clinicians"], buckets=4)
+    job = MasterUpsert(spark, f"{scratch}/store", t["patients"], t["clinicians"])
     _land(t["billing"], f"{scratch}/bills", 2)
     _land(t["appointments"], f"{scratch}/appts", 2)
     job.run_streams(f"{scratch}/appts", f"{scratch}/bills", max_files_per_trigger=1)
     expected = build_master(t["appointments"], t["patients"], t["clinicians"], t["billing"])
     assert not diff_rows(_rows(job.master()), _rows(expected))
+
+
+def test_master_upsert_invoices_before_appointments(spark, small_dir, scratch):
+    t = read_star(spark, small_dir)
+    appts, billing = t["appointments"], t["billing"]
+    early, late = appts.randomSplit([0.5, 0.5], seed=11)
+    job = MasterUpsert(spark, f"{scratch}/store", t["patients"], t["clinicians"])
+    job.merge_batch(0, early, billing)
+    job.merge_batch(1, late, None)
+    job.merge_batch(1, late, None)
+    expected = build_master(appts, t["patients"], t["clinicians"], billing)
+    assert not diff_rows(_rows(job.master()), _rows(expected))
