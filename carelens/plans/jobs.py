@@ -341,3 +341,18 @@ def star_summary(spark, data_dir):
 
 def star_monthly_revenue(spark, data_dir):
     return star.star_monthly_revenue(master(spark, data_dir))
+
+
+# --- further clinic reports -------------------------------------------------------------
+
+def therapist_monthly_trend(spark, data_dir):
+    return reports.therapist_monthly_trend(visits(spark, data_dir))
+
+
+def clinician_no_show_rates(spark, data_dir):
+    t = read_star(spark, data_dir)
+    return star.clinician_no_show_rates(t["clinicians"], t["appointments"])
+
+
+def revenue_by_insurance(spark, data_dir):
+    return star.revenue_by_insurance(master(spark, data_dir))

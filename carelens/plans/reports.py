@@ -215,3 +215,18 @@ def department_revenue_display(v: DataFrame) -> DataFrame:
         .withColumn("leakage_text", inr_text("leakage"))
         .orderBy("department")
     )
+
+
+def therapist_monthly_trend(v: DataFrame) -> DataFrame:
+    """Per therapist name and dated month: bookings, attendance fraction and
+    mean score, to spot a therapist whose attendance or ratings decline."""
+    return (
+        v.where(F.col("therapist_name").isNotNull() & F.col("appointment_date").isNotNull())
+        .groupBy("therapist_name", "year", "month_num")
+        .agg(
+            rows().alias("appointments"),
+            ratio(attended(), rows()).alias("attendance_rate"),
+            F.avg("satisfaction_score").alias("avg_satisfaction"),
+        )
+        .orderBy("therapist_name", "year", "month_num")
+    )

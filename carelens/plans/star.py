@@ -162,8 +162,59 @@ def star_integrity_check(
     return merged.select(F.inline(pairs))
 
 
+def clinician_no_show_rates(clinicians: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Appointments, no-shows, cancellations and no-show rate per clinician id,
+    for scheduling reviews; ids without a clinician row keep a NULL name."""
+    names = broadcast_if_small(
+        clinicians.select(F.col("ClinicianID").alias("_c_id"), F.col("Name").alias("ClinicianName"))
+    )
+    status = F.col("Status")
+    per = appointments.groupBy("ClinicianID").agg(
+        rows().alias("Appointments"),
+        F.count_if(status == "No-show").alias("No_Shows"),
+        F.count_if(status == "Cancelled").alias("Cancellations"),
+    )
+    return (
+        per.join(names, F.col("ClinicianID") == F.col("_c_id"), "left")
+        .select(
+            "ClinicianID",
+            "ClinicianName",
+            "Appointments",
+            "No_Shows",
+            "Cancellations",
+            ratio("No_Shows", "Appointments").alias("No_Show_Rate"),
+        )
+        .orderBy(F.desc("No_Show_Rate"), "ClinicianID")
+    )
+
+
 # --- over the master table -----------------------------------------------------------
 
+
+def revenue_by_insurance(m: DataFrame) -> DataFrame:
+    """Per patient insurance type (NULL kept, for unknown patients or types):
+    appointments, invoices, invoiced revenue and the share still pending."""
+    pending = F.col("PaymentStatus") == "Pending"
+    return (
+        m.groupBy("InsuranceType")
+        .agg(
+            F.count_distinct("AppointmentID").alias("Appointments"),
+            F.count("Amount").alias("Invoices"),
+            F.sum("Revenue").alias("Revenue"),
+            F.sum(F.when(pending, F.col("Revenue"))).alias("_pending"),
+        )
+        .select(
+            "InsuranceType",
+            "Appointments",
+            "Invoices",
+            "Revenue",
+            F.try_divide(F.coalesce(F.col("_pending"), F.lit(0)).cast("double"), F.col("Revenue").cast("double")).alias(
+                "Pending_Share"
+            ),
+        )
+        .orderBy(F.asc_nulls_last("InsuranceType"))
+    )
+
 def clinician_performance(m: DataFrame) -> DataFrame:
     """Appointments of any status and revenue per clinician name (shared names merged)."""
     return (
