@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions import crisis_exact, pct, round2
+from carelens.functions import crisis_exact, pct, ratio, round2
 from carelens.operators.measures import attended, booked, rows
 
 DEFAULT_YEAR = 2024
@@ -179,3 +179,34 @@ def referral_effectiveness(v: DataFrame) -> DataFrame:
         .withColumn("Attendance_Rate_Pct", round2(pct("Attended_Sessions", "Total_Referred")))
         .orderBy(F.desc_nulls_last("Attendance_Rate_Pct"), F.asc_nulls_last("Referral_Channel"))
     )
+
+
+RETURN_WINDOW_DAYS = 90
+
+
+def patient_cohort_retention(v: DataFrame, days: int = RETURN_WINDOW_DAYS) -> DataFrame:
+    """Per cohort (month of a patient's first dated booking): patients, those
+    who booked again within ``days`` after that first day, and the share.
+
+    The first day per patient is a pre-aggregated group-by; joining it back
+    to the bookings is a shuffle join on ``patient_id`` whose skewed
+    partitions (the walk-in placeholder id) adaptive execution splits. The
+    placeholder id counts as one patient.
+    """
+    dated = v.where(F.col("patient_id").isNotNull() & F.col("appointment_date").isNotNull()).select(
+        "patient_id", "appointment_date"
+    )
+    first = dated.groupBy(F.col("patient_id").alias("_pid")).agg(F.min("appointment_date").alias("_first"))
+    later = F.col("appointment_date") > F.col("_first")
+    within = F.col("appointment_date") <= F.date_add(F.col("_first"), days)
+    per_patient = (
+        dated.join(first, F.col("patient_id") == F.col("_pid"))
+        .groupBy("_pid", "_first")
+        .agg(F.count_if(later & within).alias("_returns"))
+    )
+    return (
+        per_patient.groupBy(F.date_format("_first", "yyyy-MM").alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("patients"), F.count_if(F.col("_returns") > 0).alias("returned"))
+        .withColumn("return_rate", ratio("returned", "patients"))
+        .orderBy("cohort_month")
+    )

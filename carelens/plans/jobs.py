@@ -356,3 +356,7 @@ def clinician_no_show_rates(spark, data_dir):
 
 def revenue_by_insurance(spark, data_dir):
     return star.revenue_by_insurance(master(spark, data_dir))
+
+
+def patient_cohort_retention(spark, data_dir, days: int = analyses.RETURN_WINDOW_DAYS):
+    return analyses.patient_cohort_retention(visits(spark, data_dir), days)
