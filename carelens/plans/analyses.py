@@ -188,25 +188,29 @@ def patient_cohort_retention(v: DataFrame, days: int = RETURN_WINDOW_DAYS) -> Da
     """Per cohort (month of a patient's first dated booking): patients, those
     who booked again within ``days`` after that first day, and the share.
 
-    The first day per patient is a pre-aggregated group-by; joining it back
-    to the bookings is a shuffle join on ``patient_id`` whose skewed
-    partitions (the walk-in placeholder id) adaptive execution splits. The
-    placeholder id counts as one patient.
+    No join: bookings are first counted per (patient, day) -- pre-aggregated
+    map-side, so the walk-in placeholder id, however many rows it holds,
+    shrinks to one row per day -- then each patient keeps its (day, count)
+    pairs, at most one per calendar day of the log, and the returns are
+    summed from them. The placeholder id counts as one patient.
     """
-    dated = v.where(F.col("patient_id").isNotNull() & F.col("appointment_date").isNotNull()).select(
-        "patient_id", "appointment_date"
+    per_day = (
+        v.where(F.col("patient_id").isNotNull() & F.col("appointment_date").isNotNull())
+        .groupBy("patient_id", "appointment_date")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    first = dated.groupBy(F.col("patient_id").alias("_pid")).agg(F.min("appointment_date").alias("_first"))
-    later = F.col("appointment_date") > F.col("_first")
-    within = F.col("appointment_date") <= F.date_add(F.col("_first"), days)
-    per_patient = (
-        dated.join(first, F.col("patient_id") == F.col("_pid"))
-        .groupBy("_pid", "_first")
-        .agg(F.count_if(later & within).alias("_returns"))
+    per_patient = per_day.groupBy("patient_id").agg(
+        F.min("appointment_date").alias("_first"),
+        F.collect_list(F.struct("appointment_date", "n")).alias("_days"),
+    )
+    first = F.col("_first")
+    back = F.filter(
+        "_days", lambda d: (d["appointment_date"] > first) & (d["appointment_date"] <= F.date_add(first, days))
     )
+    returns = F.aggregate(back, F.lit(0).cast("long"), lambda acc, d: acc + d["n"])
     return (
         per_patient.groupBy(F.date_format("_first", "yyyy-MM").alias("cohort_month"))
-        .agg(F.count(F.lit(1)).alias("patients"), F.count_if(F.col("_returns") > 0).alias("returned"))
+        .agg(F.count(F.lit(1)).alias("patients"), F.count_if(returns > 0).alias("returned"))
         .withColumn("return_rate", ratio("returned", "patients"))
         .orderBy("cohort_month")
     )
