@@ -15,7 +15,8 @@ then add calendar, age-group and revenue columns.
 
 Plan shape at scale: the medians and the name donors are two small side
 aggregates over 2-3 pruned columns of the raw log, each bounded by the number
-of distinct types or therapist ids and broadcast after a size check. The main
+of distinct types or therapist ids; after a size check they are applied as
+literal maps (or, if larger, broadcast joins). The main
 pass is a single scan with map-side pre-aggregated deduplication: a row
 repeated in a third of the log leaves each map task as one row.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from carelens import schemas
 from carelens.functions import age_group, date_fixed_flag, parse_mixed_date
-from carelens.operators.small import broadcast_if_small
+from carelens.operators.small import broadcast_if_small, map_lookup
 from carelens.sources.tables import require_columns
 
 MIN_AGE = 5
@@ -74,14 +75,19 @@ def fee_medians(raw: DataFrame) -> DataFrame:
 def impute_negative_fees(df: DataFrame, medians: DataFrame) -> DataFrame:
     """Step 2: a fee below 0 becomes its type's median, or 0 without one.
 
-    ``medians`` has columns ``appointment_type`` and ``median_fee``.
+    ``medians`` has columns ``appointment_type`` and ``median_fee``, one row
+    per type: few enough to apply as a literal map, else joined.
     """
-    lookup = broadcast_if_small(
+    fee = F.col("session_fee")
+    lookup = map_lookup(medians, "appointment_type", "median_fee")
+    if lookup is not None:
+        fixed = F.when(fee < 0, F.coalesce(lookup(F.col("appointment_type")), F.lit(0.0))).otherwise(fee)
+        return df.select([fixed.alias(c) if c == "session_fee" else F.col(c) for c in df.columns])
+    table = broadcast_if_small(
         medians.select(F.col("appointment_type").alias("_fee_type"), F.col("median_fee").alias("_median_fee"))
     )
-    fee = F.col("session_fee")
     fixed = F.when(fee < 0, F.coalesce(F.col("_median_fee"), F.lit(0.0))).otherwise(fee)
-    joined = df.join(lookup, F.col("appointment_type") == F.col("_fee_type"), "left")
+    joined = df.join(table, F.col("appointment_type") == F.col("_fee_type"), "left")
     return joined.select([fixed.alias(c) if c == "session_fee" else F.col(c) for c in df.columns])
 
 
@@ -100,11 +106,19 @@ def name_donors(df: DataFrame) -> DataFrame:
 
 
 def backfill_names(df: DataFrame, donors: DataFrame) -> DataFrame:
-    """Step 4: a missing name takes its id's donor name; names are never overwritten."""
-    lookup = broadcast_if_small(
+    """Step 4: a missing name takes its id's donor name; names are never overwritten.
+
+    ``donors`` has one row per therapist id: few enough to apply as a
+    literal map, else joined.
+    """
+    lookup = map_lookup(donors, "therapist_id", "donor_name")
+    if lookup is not None:
+        filled = F.coalesce(F.col("therapist_name"), lookup(F.col("therapist_id")))
+        return df.select([filled.alias(c) if c == "therapist_name" else F.col(c) for c in df.columns])
+    table = broadcast_if_small(
         donors.select(F.col("therapist_id").alias("_donor_id"), F.col("donor_name").alias("_donor_name"))
     )
-    joined = df.join(lookup, F.col("therapist_id") == F.col("_donor_id"), "left")
+    joined = df.join(table, F.col("therapist_id") == F.col("_donor_id"), "left")
     filled = F.coalesce(F.col("therapist_name"), F.col("_donor_name"))
     return joined.select([filled.alias(c) if c == "therapist_name" else F.col(c) for c in df.columns])
 

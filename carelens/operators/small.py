@@ -1,36 +1,66 @@
-"""Joins against small lookup tables with a checked size.
+"""Small lookup tables with a checked size.
 
 A lookup built by aggregating a large table (per-type medians, per-therapist
-names) is tiny, but Catalyst cannot know that before running it: its size
-estimate is that of the scanned input. ``broadcast_if_small`` materialises
-the lookup once, counts it, and marks it for broadcast only when the count is
-within the bound; beyond the bound the join stays an ordinary shuffle join.
+names, a month-by-year grid) is tiny, but Catalyst cannot know that before
+running it: its size estimate is that of the scanned input. The helpers here
+check the size by running the lookup once and fetching at most a bound of
+rows, then pick the cheapest correct way to apply it:
+
+* up to ``MAX_LITERAL_ROWS`` rows: a literal map expression, so applying the
+  lookup is a projection inside whole-stage code generation, with no join;
+* up to ``MAX_BROADCAST_ROWS`` rows: a broadcast hash join;
+* beyond: an ordinary shuffle join, chosen by Spark.
+
+Nothing is left cached: a long-running session that kept every lookup
+persisted would make planning of each later query slower.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast lookup of this many rows of a few short columns stays well
-# below a megabyte per executor.
+# A lookup of this many rows of a few short columns stays well below a
+# megabyte per executor.
 MAX_BROADCAST_ROWS = 10_000
-
-
-def persist_small(df: DataFrame) -> DataFrame:
-    """Persist a small aggregate that several actions of one job read
-    (memory and disk; recomputed from lineage if an executor is lost)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+# Up to this many keys a literal map is cheaper than a join.
+MAX_LITERAL_ROWS = 256
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The lookup is persisted (memory and disk, recomputable from lineage if an
-    executor is lost) so the count and the later join read it once.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows;
+    otherwise ``df`` as it is, for a shuffle join."""
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def map_lookup(
+    lookup: DataFrame, key: str, value: str, max_rows: int = MAX_LITERAL_ROWS
+) -> Callable[[Column], Column] | None:
+    """A function from a key column to the looked-up ``value`` (NULL for an
+    unknown or NULL key), built as a literal map from ``lookup``'s rows; or
+    ``None`` when ``lookup`` has more than ``max_rows`` rows. Keys must be
+    unique in ``lookup``."""
+    rows = lookup.select(key, value).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    ktype = lookup.schema[key].dataType
+    vtype = lookup.schema[value].dataType
+    pairs = [x for k, v in rows if k is not None for x in (F.lit(k).cast(ktype), F.lit(v).cast(vtype))]
+    if not pairs:
+        return lambda col: F.lit(None).cast(vtype)
+    table = F.create_map(*pairs)
+    return lambda col: F.try_element_at(table, col)
+
+
+def local_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(rows of df as a local table, True)`` when ``df`` has at most
+    ``max_rows`` rows, else ``(df, False)``; for small aggregates that several
+    later steps read."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df, False
+    return df.sparkSession.createDataFrame(rows, df.schema), True

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import band_dashboard, crisis_keyword, label_bool, pct, ratio
 from carelens.operators.measures import attended, booked, rows, sum0, with_share
-from carelens.operators.small import persist_small
+from carelens.operators.small import local_if_small
 
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -479,8 +479,8 @@ def financial_table(v: DataFrame, statuses: list[str] | None = None) -> DataFram
         F.col("department").isNotNull() & F.col("payment_status").isNotNull() & F.col("session_fee").isNotNull()
     )
     # One row per (department, status) first; the status list and the
-    # rollup then read this small persisted table, not the bookings.
-    cells = persist_small(base.groupBy("department", "payment_status").agg(F.sum("session_fee").alias("_fees")))
+    # rollup then read these few local rows, not the bookings.
+    cells, _ = local_if_small(base.groupBy("department", "payment_status").agg(F.sum("session_fee").alias("_fees")))
     if statuses is None:
         statuses = [r[0] for r in cells.select("payment_status").distinct().collect()]
     columns = sorted(set(statuses) | set(CORE_STATUSES))

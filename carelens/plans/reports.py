@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import band_report, crisis_exact, inr_text, pct, ratio
 from carelens.operators.measures import attended, booked, rows, sum0, top_key, top_value
-from carelens.operators.small import persist_small
+from carelens.operators.small import local_if_small
 
 LOW_ATTENDANCE_THRESHOLD = 0.8
 
@@ -56,9 +56,9 @@ def monthly_trend_pivot(v: DataFrame, years: list[int] | None = None) -> DataFra
     """
     dated = v.where(F.col("appointment_date").isNotNull())
     # Aggregate to one row per (month, year) first: the pivot and its total
-    # row then work on a few dozen rows, and finding the years present reads
-    # that small persisted table instead of cleaning the log a second time.
-    cells = persist_small(
+    # row then work on a few dozen local rows, and finding the years present
+    # reads them instead of cleaning the log a second time.
+    cells, _ = local_if_small(
         dated.groupBy("month_num", "month", "year").agg(
             booked().alias("Appts"),
             F.sum("revenue").alias("Rev"),

@@ -115,3 +115,22 @@ def test_filters_apply_after_cleaning(edge_clean):
     assert dashboard.apply_filters(edge_clean, years=["Both"]).count() == 5
     assert dashboard.apply_filters(edge_clean, cities=["Nowhere"]).count() == 0
     assert dashboard.apply_filters(edge_clean, departments=["Depression"]).where(F.col("year").isNull()).count() == 0
+
+
+def test_large_lookups_take_the_join_path(spark):
+    # Made-up lookups with more keys than a literal map holds.
+    from carelens.operators.small import MAX_LITERAL_ROWS
+
+    n = MAX_LITERAL_ROWS + 50
+    medians = spark.createDataFrame(
+        [(f"type-{i}", float(i)) for i in range(n)] + [("Follow-up", 650.5)], "appointment_type string, median_fee double"
+    )
+    donors = spark.createDataFrame(
+        [(f"X{i}", f"Name {i}") for i in range(n)] + [("T01", "A")], "therapist_id string, donor_name string"
+    )
+    parsed = cleaning.parse_dates(raw_frame(spark))
+    fixed = cleaning.backfill_names(cleaning.impute_negative_fees(parsed, medians), donors)
+    rows = {r.patient_id: r for r in fixed.collect()}
+    assert rows["P2"].session_fee == 650.5 and rows["P2"].therapist_name == "A"
+    assert rows["P5"].session_fee == 0.0 and rows["P5"].therapist_name is None
+    assert fixed.columns == parsed.columns
