@@ -76,7 +76,7 @@ def _manifest(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
 
 # Report tables are small, independent jobs; submitting several at once keeps
 # the executors busy instead of idling between one tiny job and the next.
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 def write_all(frames: dict[str, DataFrame], paths: dict[str, str], concurrency: int = CONCURRENT_WRITES) -> None:

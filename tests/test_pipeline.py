@@ -53,3 +53,14 @@ def test_page_bundle_holds_each_dataset(spark, small_dir):
     kpis = json.loads(bundle.where(F.col("dataset") == "financial_kpis").first().row)
     direct = jobs.financial_kpis(spark, small_dir).first()
     assert abs(kpis["total_revenue"] - direct.total_revenue) < 1e-6
+
+
+def test_rerun_replaces_the_whole_cleaned_table(spark, small_dir, scratch):
+    from carelens.plans.dashboard import apply_filters
+    from carelens.sources import write_parquet
+
+    cleaned = jobs.clean_visits(spark, small_dir)
+    write_parquet(cleaned, f"{scratch}/v", partition_by=["year"])
+    write_parquet(apply_filters(cleaned, years=[2024]), f"{scratch}/v", partition_by=["year"])
+    years = {r.year for r in spark.read.parquet(f"{scratch}/v").select("year").distinct().collect()}
+    assert years == {2024}
