@@ -12,9 +12,13 @@ from carelens.functions.expressions import (
     crisis_keyword,
     date_fixed_flag,
     inr_text,
+    is_crisis,
     label_bool,
+    money_text,
     parse_mixed_date,
     pct,
+    pct_text,
+    performance_band,
     ratio,
     round2,
     strip_text,
@@ -28,9 +32,13 @@ __all__ = [
     "crisis_keyword",
     "date_fixed_flag",
     "inr_text",
+    "is_crisis",
     "label_bool",
+    "money_text",
     "parse_mixed_date",
     "pct",
+    "pct_text",
+    "performance_band",
     "ratio",
     "round2",
     "strip_text",

@@ -91,6 +91,15 @@ def crisis_keyword(col="appointment_type") -> Column:
     return F.coalesce(text.contains("crisis") | text.contains("emergency"), F.lit(False))
 
 
+def is_crisis(col="appointment_type", mode: str = "exact") -> Column:
+    """Crisis test by ``mode``: ``exact`` (workbook) or ``keyword`` (dashboard)."""
+    if mode == "exact":
+        return crisis_exact(col)
+    if mode == "keyword":
+        return crisis_keyword(col)
+    raise ValueError(f"unknown crisis mode: {mode}")
+
+
 def band_report(score) -> Column:
     """Workbook band: NULL 'N/A', above 4 'High', at least 3 'Medium', else 'Needs Improvement'."""
     s = _c(score)
@@ -112,6 +121,15 @@ def band_dashboard(score) -> Column:
     )
 
 
+def performance_band(score, scheme: str = "report") -> Column:
+    """Performance band by ``scheme``: ``report`` (workbook) or ``dashboard``."""
+    if scheme == "report":
+        return band_report(score)
+    if scheme == "dashboard":
+        return band_dashboard(score)
+    raise ValueError(f"unknown band scheme: {scheme}")
+
+
 def label_bool(col, yes: str = "Yes", no: str = "No") -> Column:
     """Relabel a boolean; NULL stays NULL."""
     b = _c(col)
@@ -143,3 +161,14 @@ def inr_text(col) -> Column:
     grouped = F.regexp_replace(digits, r"(\d)(?=(\d\d)*\d{3}$)", "$1,")
     sign = F.when(whole < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(F.lit("₹"), sign, grouped)
+
+
+def money_text(col, prefix: str = "INR ") -> Column:
+    """Amount with thousands separators and two decimals after ``prefix``
+    (``INR 1,234.00``, or ``$1,234.00`` with ``prefix="$"``); NULL stays NULL."""
+    return F.concat(F.lit(prefix), F.format_number(_c(col).cast("double"), 2))
+
+
+def pct_text(col, digits: int = 1) -> Column:
+    """A percentage with ``digits`` decimals and a percent sign (``85.0%``)."""
+    return F.concat(F.format_number(_c(col).cast("double"), digits), F.lit("%"))

@@ -26,6 +26,19 @@ def month_abbreviation(month_num: Column) -> Column:
     return F.date_format(F.make_date(F.lit(2000), month_num, F.lit(1)), "MMM")
 
 
+def add_dashboard_calendar(v: DataFrame) -> DataFrame:
+    """Add the dashboard's calendar columns: short month name, full weekday
+    name and ISO week (year and month number are already on the table)."""
+    d = F.col("appointment_date")
+    return v.withColumns(
+        {
+            "month_short": F.date_format(d, "MMM"),
+            "weekday_name": F.date_format(d, "EEEE"),
+            "iso_week": F.weekofyear(d),
+        }
+    )
+
+
 # --- filters -------------------------------------------------------------------
 
 def apply_filters(v: DataFrame, years=None, cities=None, departments=None) -> DataFrame:

@@ -67,3 +67,33 @@ def test_no_python_in_expressions(spark):
     df = _one_col(spark, ["2024-03-04"], "string").select(parse_mixed_date("x"), strip_text(F.col("x")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_display_formats(spark):
+    from carelens.functions import money_text, pct_text
+
+    df = _one_col(spark, [1234.0, None, 85.04], "double")
+    rows = df.select(money_text("x"), money_text("x", "$"), pct_text("x")).collect()
+    assert tuple(rows[0]) == ("INR 1,234.00", "$1,234.00", "1,234.0%")
+    assert tuple(rows[1]) == (None, None, None)
+    assert rows[2][2] == "85.0%"
+
+
+def test_mode_switches(spark):
+    from carelens.functions import is_crisis, performance_band
+
+    df = spark.createDataFrame([("Crisis Intervention", 4.1), ("emergency follow-up", 3.6), (None, None)], "t string, s double")
+    got = [tuple(r) for r in df.select(is_crisis("t", "exact"), is_crisis("t", "keyword"),
+                                       performance_band("s", "report"), performance_band("s", "dashboard")).collect()]
+    assert got == [(True, True, "High", "Medium"), (False, True, "Medium", "Medium"), (False, False, "N/A", None)]
+    with pytest.raises(ValueError):
+        is_crisis("t", "other")
+
+
+def test_dashboard_calendar(spark):
+    from carelens.plans.dashboard import add_dashboard_calendar
+
+    df = spark.createDataFrame([(dt.date(2024, 12, 30),), (None,)], "appointment_date date")
+    rows = add_dashboard_calendar(df).collect()
+    assert (rows[0].month_short, rows[0].weekday_name, rows[0].iso_week) == ("Dec", "Monday", 1)
+    assert rows[1].weekday_name is None
