@@ -164,8 +164,21 @@ def repair(raw: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     return null_unattended_scores(named)
 
 
-def clean_visits(raw: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    """The 24-column cleaned booking table."""
+def unparseable_days(raw: DataFrame) -> DataFrame:
+    """Raw rows whose day text is present but cannot be read as a day."""
+    return raw.where(F.col("appointment_date").isNotNull() & parse_mixed_date().isNull())
+
+
+def clean_visits(raw: DataFrame, medians: DataFrame | None = None, strict: bool = False) -> DataFrame:
+    """The 24-column cleaned booking table.
+
+    By default a booking whose day text cannot be read keeps a NULL day;
+    with ``strict=True`` the job fails instead, naming one such text.
+    """
+    if strict:
+        bad = unparseable_days(raw).select("appointment_date").limit(1).collect()
+        if bad:
+            raise ValueError(f"unreadable booking day in visits_raw: {bad[0][0]!r}")
     repaired = repair(raw, medians)
     return add_derived(drop_exact_duplicates(drop_invalid_ages(repaired)))
 

@@ -134,3 +134,13 @@ def test_large_lookups_take_the_join_path(spark):
     assert rows["P2"].session_fee == 650.5 and rows["P2"].therapist_name == "A"
     assert rows["P5"].session_fee == 0.0 and rows["P5"].therapist_name is None
     assert fixed.columns == parsed.columns
+
+
+def test_strict_mode_rejects_unreadable_days(spark):
+    good = raw_frame(spark)
+    assert cleaning.clean_visits(good, strict=True).count() == 5
+    # A made-up row with a junk day text.
+    bad = raw_frame(spark, [("P7", "TBC", "T01", "A", "Follow-up", 30, True, 600.0, "Paid", 4.0, 2)])
+    with pytest.raises(ValueError, match="TBC"):
+        cleaning.clean_visits(good.unionByName(bad), strict=True)
+    assert cleaning.clean_visits(good.unionByName(bad)).where(F.col("appointment_date").isNull()).count() == 1
