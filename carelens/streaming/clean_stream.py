@@ -99,7 +99,11 @@ class CleanVisitsStream:
         batch = batch.select(schemas.VISITS_RAW.fieldNames())
         landed = batch.withColumn(MONTH_KEY, month_key(parse_mixed_date())).withColumn(BATCH, F.lit(batch_id))
         overwrite_partitions(landed, self.raw_path, [MONTH_KEY, BATCH])
-        fresh = self.spark.read.parquet(self.raw_path).where(F.col(BATCH) == batch_id)
+        stored = read_if_exists(self.spark, self.raw_path)
+        if stored is None:
+            # Nothing has landed yet (an empty first batch): no state changes.
+            return
+        fresh = stored.where(F.col(BATCH) == batch_id)
 
         old_hist, old_donors, old_index = (self._read_state(k, batch_id - 1) for k in ("hist", "donors", "index"))
         self._write_state("hist", batch_id, self._merge_hist(old_hist, fresh))

@@ -115,3 +115,13 @@ def test_master_upsert_invoices_before_appointments(spark, small_dir, scratch):
     job.merge_batch(1, late, None)
     expected = build_master(appts, t["patients"], t["clinicians"], billing)
     assert not diff_rows(_rows(job.master()), _rows(expected))
+
+
+def test_clean_stream_starts_with_an_empty_file(spark, scratch):
+    job = CleanVisitsStream(spark, f"{scratch}/landing", f"{scratch}/store")
+    raw = raw_frame(spark)
+    raw.limit(0).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    job.run()
+    raw.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    job.run()
+    assert not diff_rows(_rows(job.visits()), _rows(cleaning.clean_visits(raw)))
