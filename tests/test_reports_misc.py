@@ -109,3 +109,16 @@ def test_plans_have_no_python_and_prune_columns(spark, small_dir):
     medians = cleaning.fee_medians(read_visits_raw(spark, small_dir))
     scan = medians._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<appointment_type:string,session_fee:double>" in scan
+
+
+def test_views_answer_sql(spark, visits):
+    from carelens.plans import analyses
+    from carelens.sources import register_views
+
+    register_views(spark, {"clinic_data": visits})
+    got = spark.sql(
+        "SELECT department AS Department_Name, count(patient_id) AS Total_Appointments, "
+        "sum(revenue) AS Total_Revenue FROM clinic_data WHERE year = 2024 GROUP BY department"
+    )
+    assert not diff_rows([tuple(r) for r in got.collect()],
+                         [tuple(r) for r in analyses.department_performance(visits).collect()])
