@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, splits skewed join
@@ -54,3 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/carelens/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame, job: str = "steps") -> DataFrame:
+    """``df`` written to the shared work folder and read back, which cuts its lineage."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
