@@ -141,7 +141,7 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
 
 
 def quality(
-    docs: DataFrame, labels: DataFrame, training_rows: int = 12_000, key: str = "doc_id", text: str = "text", label: str = "quality"
+    docs: DataFrame, labels: DataFrame, training_rows: int = 8_000, key: str = "doc_id", text: str = "text", label: str = "quality"
 ) -> DataFrame:
     """Train on at most about ``training_rows`` labelled documents, then score every document.
 

@@ -14,13 +14,14 @@ and the cost follows the few words that matter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carelens.llm.text import HashIndex, Words, add_columns, mixed, slices, split_words
+from carelens.llm.text import HashIndex, Words, add_columns, slices, split_words
 from carelens.llm.training import calibration, labelled_sample, log_odds, logistic
 
 # Beginnings of words that serve as features beside the whole word, in bytes.
@@ -106,36 +107,42 @@ def _powers(matrix: np.ndarray) -> np.ndarray:
     return out
 
 
-def _telling_features(parts: list[tuple[Words, np.ndarray]]) -> np.ndarray:
+def _labelled_words(texts: pa.Array, labels: np.ndarray) -> Iterator[tuple[Words, np.ndarray]]:
+    row = 0
+    for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
+        yield split_words(part["text"]), labels[row : row + part.num_rows]
+        row += part.num_rows
+
+
+def _telling_features(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Features significantly more frequent in documents labelled 1."""
-    seen = []
-    for words, y in parts:
+    toxic = texts.filter(pa.array(labels > 0))
+    known = [np.unique(h) for words, _ in _labelled_words(toxic, labels) for _, h in _features(words)]
+    known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
+    if not len(known):
+        return known
+    total, positive = np.zeros(len(known)), np.zeros(len(known))
+    for words, y in _labelled_words(texts, labels):
         doc = words.doc()
         for which, h in _features(words):
-            _, once = np.unique(mixed(h + doc[which].astype(np.uint64)), return_index=True)  # once a document
-            seen.append((h[once], y[doc[which[once]]]))
-    if not seen:
-        return np.zeros(0, np.uint64)
-    feature, back = np.unique(np.concatenate([f for f, _ in seen]), return_inverse=True)
-    toxic = np.bincount(back, np.concatenate([t for _, t in seen]), len(feature))
-    total = np.bincount(back, minlength=len(feature))
-    share = np.concatenate([y for _, y in parts]).mean()
+            place = np.minimum(np.searchsorted(known, h), len(known) - 1)
+            same = known[place] == h
+            pair = np.unique(place[same] * len(y) + doc[which[same]])  # once a document
+            np.add.at(total, pair // len(y), 1)
+            np.add.at(positive, pair // len(y), y[pair % len(y)])
+    share = labels.mean()
     spread = np.sqrt(total * max(share * (1 - share), 1e-9))
-    chance = np.sqrt(2 * np.log(max(len(feature), 2)))  # about what the best of so many reaches by luck
-    return feature[((toxic - total * share) / spread >= chance) & (toxic >= 0.5 * total)]
+    chance = np.sqrt(2 * np.log(max(len(known), 2)))  # about what the best of so many reaches by luck
+    return known[((positive - total * share) / spread >= chance) & (positive >= 0.5 * total)]
 
 
 def train_toxicity(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 0.3, ridge: float = 0.01) -> ToxicityModel:
     """Fit the field by gradient ascent on its conditional likelihood, then calibrate document scores."""
-    parts, row = [], 0
-    for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
-        parts.append((split_words(part["text"]), labels[row : row + part.num_rows]))
-        row += part.num_rows
-    index = HashIndex(_telling_features(parts))
+    index = HashIndex(_telling_features(texts, labels))
     model = ToxicityModel(index, np.zeros(len(index.known)), -4.0, np.zeros((2, 2)))
     window, place, feature, toxic = [], [], [], []
     offset = plain = 0
-    for words, y in parts:
+    for words, y in _labelled_words(texts, labels):
         doc = words.doc()
         at = np.arange(len(doc)) - words.first[doc]
         number = np.cumsum(at % WINDOW == 0) - 1 + offset  # windows begin with the document and every WINDOW words
@@ -156,7 +163,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate:
         share = np.ones(len(kept) + 1)
         share[-1] = plain
         _fit(model, window, place, feature, target, share, steps, rate, ridge)
-    raw = [model.evidence(words)[0] for words, _ in parts]
+    raw = [model.evidence(words)[0] for words, _ in _labelled_words(texts, labels)]
     model.slope, model.shift = calibration(np.concatenate(raw) if raw else np.zeros(0), labels)
     return model
 
@@ -231,7 +238,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
 
 def toxicity(
-    docs: DataFrame, labels: DataFrame, training_rows: int = 12_000, key: str = "doc_id", text: str = "text", label: str = "toxic"
+    docs: DataFrame, labels: DataFrame, training_rows: int = 8_000, key: str = "doc_id", text: str = "text", label: str = "toxic"
 ) -> DataFrame:
     """Train on at most about ``training_rows`` labelled documents, then score every document.
 
