@@ -58,13 +58,16 @@ def links(known: DataFrame) -> DataFrame:
     # Member 0 of the balls is the fingerprint itself; members 1 to 32 change the first segment, the rest the second.
     member = F.explode(F.sequence(F.lit(0), F.lit(64))).alias("member")
     changed = F.expr("CASE WHEN member = 0 THEN bits ELSE bits ^ shiftleft(1L, member - 1) END")
-    tables = known.select("bits", member).select(
+    # A fingerprint is small but makes 65 rows, so partitions are set by number and not by size,
+    # and rows go to their entry's partition before they are aggregated: few meet earlier.
+    parts = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tables = known.select("bits").repartition(parts, "bits").select("bits", member).select(
         changed.alias("entry"),
         F.expr("CASE WHEN member = 0 THEN 0L ELSE shiftleft(1L, member - 1) END").alias("change"),
         F.expr("CASE WHEN member = 0 THEN 1 ELSE 0 END").alias("itself"),
     )
     # An entry's fingerprints are known from the bits they change, so a key needs no list.
-    met = tables.groupBy("entry").agg(F.bit_or("change").alias("changes"), F.max("itself").alias("itself"))
+    met = tables.repartition(parts, "entry").groupBy("entry").agg(F.bit_or("change").alias("changes"), F.max("itself").alias("itself"))
     met = met.where("bit_count(changes) + itself > 1")
     found = F.expr(
         "concat(transform(filter(sequence(0, 63), i -> getbit(changes, i) = 1), i -> entry ^ shiftleft(1L, i)),"
