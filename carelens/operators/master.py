@@ -47,35 +47,33 @@ def clinician_details(clinicians: DataFrame) -> DataFrame:
     )
 
 
-def add_master_features(df: DataFrame) -> DataFrame:
-    """``Month`` (yyyy-MM of the appointment day), ``Year`` and ``Revenue``:
-    the invoice's final amount, 0 when unbilled; Pending invoices count."""
-    return df.withColumns(
-        {
-            "Month": F.date_format("Date", "yyyy-MM"),
-            "Year": F.year("Date"),
-            "Revenue": F.coalesce(F.col("Final_Amount"), F.lit(0).cast(schemas.MONEY)).cast(schemas.MONEY),
-        }
-    )
+def add_revenue(df: DataFrame) -> DataFrame:
+    """``Revenue``: the invoice's final amount, 0 when unbilled; Pending invoices count."""
+    return df.withColumn("Revenue", F.coalesce(F.col("Final_Amount"), F.lit(0)).cast(schemas.MONEY))
 
 
 def build_master(
     appointments: DataFrame,
-    patients: DataFrame,
-    clinicians: DataFrame,
-    billing: DataFrame,
+    patients: DataFrame | None,
+    clinicians: DataFrame | None,
+    billing: DataFrame | None,
     max_broadcast_patients: int = MAX_BROADCAST_PATIENTS,
 ) -> DataFrame:
     """One row per appointment and matching billing row (unbilled appointments
-    once, with NULL billing columns). Keys match with SQL semantics."""
+    once, with NULL billing columns). Keys match with SQL semantics.
+
+    A report that needs no column of a table passes None for it: the table
+    isn't read or joined, and the result lacks its columns."""
     require_columns(appointments, schemas.APPOINTMENTS.fieldNames(), "appointments")
-    require_columns(billing, ["AppointmentID", *BILLING_COLUMNS], "billing")
-    pats = broadcast_if_small(patient_details(patients), max_broadcast_patients)
-    clin = broadcast_if_small(clinician_details(clinicians))
-    bills = billing.select(F.col("AppointmentID").alias("_b_id"), *BILLING_COLUMNS)
-    joined = (
-        appointments.join(bills, F.col("AppointmentID") == F.col("_b_id"), "left")
-        .join(pats, F.col("PatientID") == F.col("_p_id"), "left")
-        .join(clin, F.col("ClinicianID") == F.col("_c_id"), "left")
-    )
-    return add_master_features(joined).select(schemas.MASTER.fieldNames())
+    joined = appointments.withColumns({"Month": F.date_format("Date", "yyyy-MM"), "Year": F.year("Date")})
+    if billing is not None:
+        require_columns(billing, ["AppointmentID", *BILLING_COLUMNS], "billing")
+        bills = billing.select(F.col("AppointmentID").alias("_b_id"), *BILLING_COLUMNS)
+        joined = add_revenue(joined.join(bills, F.col("AppointmentID") == F.col("_b_id"), "left"))
+    if patients is not None:
+        pats = broadcast_if_small(patient_details(patients), max_broadcast_patients)
+        joined = joined.join(pats, F.col("PatientID") == F.col("_p_id"), "left")
+    if clinicians is not None:
+        clin = broadcast_if_small(clinician_details(clinicians))
+        joined = joined.join(clin, F.col("ClinicianID") == F.col("_c_id"), "left")
+    return joined.select([c for c in schemas.MASTER.fieldNames() if c in joined.columns])

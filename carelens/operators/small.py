@@ -3,8 +3,7 @@
 A lookup built by aggregating a large table (per-type medians, per-therapist
 names, a month-by-year grid) is tiny, but Catalyst cannot know that before
 running it: its size estimate is that of the scanned input. The helpers here
-check the size by running the lookup once and fetching at most a bound of
-rows, then pick the cheapest correct way to apply it:
+check the size by running the lookup once, then pick the cheapest correct way to apply it:
 
 * up to ``MAX_LITERAL_ROWS`` rows: a literal map expression, so applying the
   lookup is a projection inside whole-stage code generation, with no join;
@@ -32,7 +31,7 @@ MAX_LITERAL_ROWS = 256
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows;
     otherwise ``df`` as it is, for a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -54,13 +53,3 @@ def map_lookup(
         return lambda col: F.lit(None).cast(vtype)
     table = F.create_map(*pairs)
     return lambda col: F.try_element_at(table, col)
-
-
-def local_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``(rows of df as a local table, True)`` when ``df`` has at most
-    ``max_rows`` rows, else ``(df, False)``; for small aggregates that several
-    later steps read."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df, False
-    return df.sparkSession.createDataFrame(rows, df.schema), True

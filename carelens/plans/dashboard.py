@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import band_dashboard, crisis_keyword, label_bool, pct, ratio
 from carelens.operators.measures import attended, booked, rows, sum0, with_share
-from carelens.operators.small import local_if_small
+from carelens.session import checkpointed
 
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -492,29 +492,39 @@ def financial_table(v: DataFrame, statuses: list[str] | None = None) -> DataFram
         F.col("department").isNotNull() & F.col("payment_status").isNotNull() & F.col("session_fee").isNotNull()
     )
     # One row per (department, status) first; the status list and the
-    # rollup then read these few local rows, not the bookings.
-    cells, _ = local_if_small(base.groupBy("department", "payment_status").agg(F.sum("session_fee").alias("_fees")))
+    # rollup then read these few stored rows, not the bookings.
+    cells = checkpointed(base.groupBy("department", "payment_status").agg(F.sum("session_fee").alias("_fees")))
     if statuses is None:
         statuses = [r[0] for r in cells.select("payment_status").distinct().collect()]
-    columns = sorted(set(statuses) | set(CORE_STATUSES))
-    status = F.col("payment_status")
-    fees = F.col("_fees")
+    columns = _column_names(statuses)
+    status, fees = F.col("payment_status"), F.col("_fees")
     table = cells.rollup("department").agg(
         F.grouping_id().alias("_g"),
-        *[sum0(F.when(status == s, fees)).alias(s) for s in columns],
+        *[sum0(F.when(status == s, fees)).alias(f"_fees_{i}") for i, s in enumerate(columns)],
         sum0(fees).alias("Grand_Total"),
     )
-    billed = F.col("Paid") + F.col("Pending") + F.col("Waived")
+    of = {s: F.col(f"_fees_{i}") for i, s in enumerate(columns)}
+    billed = of["Paid"] + of["Pending"] + of["Waived"]
     return table.select(
         F.when(F.col("_g") == 1, F.lit(GRAND_TOTAL)).otherwise(F.col("department")).alias("department"),
-        *columns,
+        *[of[s].alias(name) for s, name in columns.items()],
         "Grand_Total",
         billed.alias("Total_Billed"),
-        F.when(billed != 0, pct("Paid", billed)).otherwise(F.lit(0.0)).alias("Collection_Rate_Pct"),
-        (F.col("Pending") + F.col("Waived")).alias("Leakage"),
+        F.when(billed != 0, pct(of["Paid"], billed)).otherwise(F.lit(0.0)).alias("Collection_Rate_Pct"),
+        (of["Pending"] + of["Waived"]).alias("Leakage"),
     ).orderBy(F.col("department") == GRAND_TOTAL, "department")
 
 
+def _column_names(statuses: list[str]) -> dict[str, str]:
+    """Column name of every status. Names must differ in more than case, so of statuses that
+    don't, the core spelling keeps its name and the others get a number."""
+    names: dict[str, str] = {}
+    for status in [*CORE_STATUSES, *sorted(set(statuses) - set(CORE_STATUSES))]:
+        same = sum(other.lower() == status.lower() for other in names)
+        names[status] = f"{status}_{same + 1}" if same else status
+    return dict(sorted(names.items()))
+
+
 PAGES = {
     "executive_overview": [
         "yoy_kpis",

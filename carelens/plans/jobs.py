@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators import cleaning
 from carelens.operators.master import build_master as _build_master
-from carelens.plans import analyses, approx, bi, dashboard, reports, star
+from carelens.plans import analyses, approx, bi, dashboard, pipeline, reports, star
+from carelens.session import work_dir
 from carelens.sources import read_star, read_table, read_visits_raw
 
 # The selection the dashboard opens with: the latest full year in the two
@@ -27,15 +28,17 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_visits(read_visits_raw(spark, data_dir))
 
 
-def master(spark: SparkSession, data_dir: str) -> DataFrame:
+def master(spark: SparkSession, data_dir: str, details: tuple = ("patients", "clinicians", "billing")) -> DataFrame:
+    """Appointments with the columns of the tables in ``details``."""
     t = read_star(spark, data_dir)
-    return _build_master(t["appointments"], t["patients"], t["clinicians"], t["billing"])
+    return _build_master(t["appointments"], *[t[n] if n in details else None for n in ("patients", "clinicians", "billing")])
 
 
 # --- cleaning ------------------------------------------------------------------
 
-def clean_visits(spark, data_dir):
-    return visits(spark, data_dir)
+def clean_visits(spark, data_dir, out_dir: str | None = None):
+    """Write the cleaned table, its BI extract and the audit; return the stored table."""
+    return pipeline.run_clean(spark, data_dir, out_dir or work_dir(spark, "clean_visits"))
 
 
 def cleaning_audit(spark, data_dir):
@@ -46,8 +49,9 @@ def fee_medians(spark, data_dir):
     return cleaning.fee_medians(read_visits_raw(spark, data_dir))
 
 
-def bi_export(spark, data_dir):
-    return bi.bi_export(visits(spark, data_dir))
+def bi_export(spark, data_dir, out_dir: str | None = None):
+    """Write the cleaned table and the extract as a header CSV folder; return the extract's rows."""
+    return bi.bi_export(pipeline.run_clean(spark, data_dir, out_dir or work_dir(spark, "bi_export")))
 
 
 def dataset_profile(spark, data_dir):
@@ -292,8 +296,9 @@ def approx_clean_visits(spark, data_dir):
 
 # --- star tables ----------------------------------------------------------------------
 
-def build_master(spark, data_dir):
-    return master(spark, data_dir)
+def build_master(spark, data_dir, out_dir: str | None = None):
+    """Write the master table and the dimension exports; return the stored master table."""
+    return pipeline.export_star(spark, data_dir, out_dir or work_dir(spark, "build_master"))
 
 
 def billing_by_month(spark, data_dir):
@@ -324,23 +329,23 @@ def star_integrity_check(spark, data_dir):
 
 
 def clinician_performance(spark, data_dir):
-    return star.clinician_performance(master(spark, data_dir))
+    return star.clinician_performance(master(spark, data_dir, ("clinicians", "billing")))
 
 
 def patients_by_gender(spark, data_dir):
-    return star.patients_by_gender(master(spark, data_dir))
+    return star.patients_by_gender(master(spark, data_dir, ("patients",)))
 
 
 def star_insights(spark, data_dir):
-    return star.star_insights(master(spark, data_dir))
+    return star.star_insights(master(spark, data_dir, ("clinicians", "billing")))
 
 
 def star_summary(spark, data_dir):
-    return star.star_summary(master(spark, data_dir), read_table(spark, data_dir, "feedback"))
+    return star.star_summary(master(spark, data_dir, ("billing",)), read_table(spark, data_dir, "feedback"))
 
 
 def star_monthly_revenue(spark, data_dir):
-    return star.star_monthly_revenue(master(spark, data_dir))
+    return star.star_monthly_revenue(master(spark, data_dir, ("billing",)))
 
 
 # --- further clinic reports -------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import band_report, crisis_exact, inr_text, pct, ratio
 from carelens.operators.measures import attended, booked, rows, sum0, top_key, top_value
-from carelens.operators.small import local_if_small
+from carelens.session import checkpointed
 
 LOW_ATTENDANCE_THRESHOLD = 0.8
 
@@ -56,9 +56,9 @@ def monthly_trend_pivot(v: DataFrame, years: list[int] | None = None) -> DataFra
     """
     dated = v.where(F.col("appointment_date").isNotNull())
     # Aggregate to one row per (month, year) first: the pivot and its total
-    # row then work on a few dozen local rows, and finding the years present
+    # row then work on a few dozen stored rows, and finding the years present
     # reads them instead of cleaning the log a second time.
-    cells, _ = local_if_small(
+    cells = checkpointed(
         dated.groupBy("month_num", "month", "year").agg(
             booked().alias("Appts"),
             F.sum("revenue").alias("Rev"),
@@ -67,15 +67,17 @@ def monthly_trend_pivot(v: DataFrame, years: list[int] | None = None) -> DataFra
     )
     if years is None:
         years = sorted(r[0] for r in cells.select("year").distinct().collect())
-    per_month = cells.groupBy("month_num", "month").pivot("year", years).agg(
+    per_month = cells.groupBy("month_num", "month")
+    per_month = per_month.pivot("year", years).agg(
         F.first("Appts").alias("Appts"), F.first("Rev").alias("Rev"), F.first("AttRate").alias("AttRate")
-    )
+    ) if years else per_month.agg(F.count("*").alias("_"))
     names = []
     for measure in ("Appts", "Rev", "AttRate"):
         for y in years:
             per_month = per_month.withColumnRenamed(f"{y}_{measure}", f"{measure}_{y}")
             names.append(f"{measure}_{y}")
     totals = per_month.agg(
+        F.count("*").alias("_"),  # the total row stands even without any dated booking
         *[
             (F.avg(n) if n.startswith("AttRate") else F.sum(n)).alias(n)
             for n in names

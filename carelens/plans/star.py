@@ -49,7 +49,7 @@ def clinician_productivity(clinicians: DataFrame, appointments: DataFrame, billi
     pairs = completed.join(per_appt, "AppointmentID").join(clin, F.col("ClinicianID") == F.col("_c_id"))
     return (
         pairs.groupBy("ClinicianID", "ClinicianName", "Specialization")
-        .agg(F.sum("_bills").alias("TotalSessions"), F.sum("_amount").alias("TotalRevenueGenerated"))
+        .agg(F.sum("_bills").alias("TotalSessions"), F.sum("_amount").cast("decimal(20,2)").alias("TotalRevenueGenerated"))
         .orderBy(F.desc_nulls_last("TotalRevenueGenerated"), "ClinicianID")
     )
 
@@ -72,7 +72,7 @@ def revenue_by_gender(patients: DataFrame, billing: DataFrame) -> DataFrame:
                 F.sum(F.when(aged, F.col("Age") * F.col("_bills"))).cast("double"),
                 F.sum(F.when(aged, F.col("_bills"))).cast("double"),
             ).alias("AverageAge"),
-            F.sum("_amount").alias("TotalRevenue"),
+            F.sum("_amount").cast("decimal(20,2)").alias("TotalRevenue"),
         )
         .orderBy(F.asc_nulls_last("Gender"))
     )

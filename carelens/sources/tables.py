@@ -44,23 +44,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has
-    cores (one unsplittable file) over all of them, so the per-row work
-    before the first shuffle is not confined to one task. An input already
-    split that finely (any large, many-file table) is returned unchanged.
-    Column pruning and pushed filters still reach the scan beneath it.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot tell;
-        # the input is left as the scan splits it.
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one clinic table ``<data_dir>/<name>.parquet`` with its declared schema."""
     schema = schemas.TABLES[name]
@@ -68,10 +51,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_visits_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw booking log, spread over all cores: cleaning does its heaviest
-    per-row work (parsing, repairs, map-side deduplication) before its first
-    shuffle."""
-    return spread(read_table(spark, data_dir, "visits_raw"))
+    """The raw booking log."""
+    return read_table(spark, data_dir, "visits_raw")
 
 
 def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

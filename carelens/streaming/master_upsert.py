@@ -10,8 +10,9 @@ only the months it touches -- for a day's new bookings, the current month --
 from the received rows of those months plus the parked invoices, and
 overwrites those month partitions.
 
-Received rows are kept per month and batch id, so merging the same batch
-again after a failure rewrites its own partitions and counts once. An
+Received rows are kept in a folder per batch, by month inside it. Merging the
+same batch again after a failure replaces its whole folder, so it counts once
+even if an invoice parked at first has a month by then. An
 appointment first merged unbilled and later billed therefore ends with its
 billed rows only; one billed twice ends with two rows, as the batch master
 join gives. Appointment ids are unique in ``appointments``.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from carelens import schemas
 from carelens.operators.master import build_master
+from carelens.sources.sinks import write_parquet
 from carelens.sources.tables import conform
 from carelens.streaming.store import overwrite_partitions, read_if_exists
 
@@ -60,6 +62,10 @@ class MasterUpsert:
     def _landed(self, table: str) -> str:
         return f"{self.store}/received/{table}"
 
+    def _land(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        """Replace all that an earlier merge of this batch received."""
+        write_parquet(rows.drop(BATCH), f"{self._landed(table)}/{BATCH}={batch_id}", partition_by=[MONTH])
+
     def _received(self, table: str, schema) -> DataFrame:
         return read_if_exists(self.spark, self._landed(table), f"{_ddl(schema)}, {MONTH} int, {BATCH} int")
 
@@ -70,7 +76,7 @@ class MasterUpsert:
             landed = conform(appointments, schemas.APPOINTMENTS, "appointments").withColumns(
                 {MONTH: month_of(F.col("Date")), BATCH: F.lit(batch_id)}
             )
-            overwrite_partitions(landed, self._landed("appointments"), [MONTH, BATCH])
+            self._land(landed, "appointments", batch_id)
             touched.append(
                 self._received("appointments", schemas.APPOINTMENTS).where(F.col(BATCH) == batch_id).select(MONTH)
             )
@@ -85,7 +91,7 @@ class MasterUpsert:
                 .withColumn(MONTH, F.coalesce(F.col(MONTH), F.lit(PARKED)))
                 .withColumn(BATCH, F.lit(batch_id))
             )
-            overwrite_partitions(filed, self._landed("billing"), [MONTH, BATCH])
+            self._land(filed, "billing", batch_id)
             touched.append(
                 self._received("billing", schemas.BILLING)
                 .where((F.col(BATCH) == batch_id) & (F.col(MONTH) != PARKED))

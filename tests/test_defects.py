@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators import cleaning
-from carelens.operators.defects import inject_defects
+from tests.defects import inject_defects
 from carelens.sources import read_visits_raw
 from tests.compare import diff_rows
 

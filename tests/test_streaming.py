@@ -125,3 +125,13 @@ def test_clean_stream_starts_with_an_empty_file(spark, scratch):
     raw.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
     job.run()
     assert not diff_rows(_rows(job.visits()), _rows(cleaning.clean_visits(raw)))
+
+
+def test_master_upsert_retries_invoices_after_their_appointments_arrived(spark, small_dir, scratch):
+    t = read_star(spark, small_dir)
+    job = MasterUpsert(spark, f"{scratch}/store", t["patients"], t["clinicians"])
+    job.merge_batch(0, None, t["billing"])
+    job.merge_batch(1, t["appointments"], None)
+    job.merge_batch(0, None, t["billing"])
+    expected = build_master(t["appointments"], t["patients"], t["clinicians"], t["billing"])
+    assert not diff_rows(_rows(job.master()), _rows(expected))
