@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carelens.llm.text import SOLID, add_columns, slices, split_words
-from carelens.llm.training import labelled_sample, log_odds, logistic
+from carelens.llm.training import TRAINING_ROWS, labelled_sample, log_odds, logistic
 
 # Hashed words share this many weights.
 WORD_BUCKETS = 1 << 14
@@ -141,7 +141,7 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
 
 
 def quality(
-    docs: DataFrame, labels: DataFrame, training_rows: int = 8_000, key: str = "doc_id", text: str = "text", label: str = "quality"
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text", label: str = "quality"
 ) -> DataFrame:
     """Train on at most about ``training_rows`` labelled documents, then score every document.
 

@@ -6,12 +6,13 @@ comparable columns: digests of ids and items instead of the ids themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import decontamination, html, licenses, packing, quality, rules, simhash, token_store, toxicity, urls
 from carelens.llm.tokens import read_tokenizer
-from carelens.session import work_dir
+from carelens.llm.training import labelled_sample
+from carelens.session import checkpointed, work_dir
 
 # A document is contaminated if at least one word in twenty stands in a benchmark window.
 LEAST_HIT_SHARE = 20
@@ -111,37 +112,53 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Filters and the last step of the corpus pipeline: (spark, docs, data_dir) -> DataFrame.
+# Ids may be missing or repeated, so filters tell rows apart by id and text.
+
+
+def _row() -> Column:
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_row().alias("_row"), "text")
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    rejected = rejected.select("_row").distinct()
+    return docs.join(rejected, _row() == rejected["_row"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
-    scores = toxicity.toxicity(docs, _table(spark, data_dir, "labels"))
-    return _kept(docs, scores.where(F.col("score") >= TOXICITY_THRESHOLD))
+    labels = _table(spark, data_dir, "labels").where(~held_out())
+    model = toxicity.train_toxicity(*labelled_sample(docs, labels, "toxic"))
+    return _without(docs, toxicity.score_toxicity(_texts(docs), model, "_row").where(F.col("score") >= TOXICITY_THRESHOLD))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality reaches the threshold."""
-    scores = quality.quality(docs, _table(spark, data_dir, "labels"))
-    return _kept(docs, scores.where(F.col("score") < QUALITY_THRESHOLD))
+    labels = _table(spark, data_dir, "labels").where(~held_out())
+    model = quality.train_quality(*labelled_sample(docs, labels, "quality"))
+    return _without(docs, quality.score_quality(_texts(docs), model, "_row").where(F.col("score") < QUALITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the least id."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    return _kept(docs, groups.where("doc_id != component_id"))
+    """Of each group of near duplicates the document with the least id, once if its row is repeated."""
+    groups = simhash.near_duplicates(_texts(docs), shingle=3, max_distance=2, key="_row")
+    rows = groups.groupBy("_row", "component_id").agg(F.count("*").alias("copies"))
+    rows = checkpointed(rows.where("_row != component_id OR copies > 1"), "near_duplicates")
+    # Only repeated rows are compared whole; all others stay where they are.
+    several = rows.where("_row = component_id").select("_row")
+    repeated = docs.join(several, _row() == several["_row"], "left_semi")
+    return _without(docs, rows).unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a telling share of benchmark text."""
-    found = decontamination.find_contamination(docs, _table(spark, data_dir, "benchmark"))
-    return _kept(docs, found.where(contaminated()))
+    found = decontamination.find_contamination(_texts(docs), _table(spark, data_dir, "benchmark"), key="_row")
+    return _without(docs, found.where(contaminated()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of the documents."""
     return _packed(docs)
-
-
-def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

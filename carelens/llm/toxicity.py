@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carelens.llm.text import HashIndex, Words, add_columns, slices, split_words
-from carelens.llm.training import calibration, labelled_sample, log_odds, logistic
+from carelens.llm.training import TRAINING_ROWS, calibration, labelled_sample, log_odds, logistic
 
 # Beginnings of words that serve as features beside the whole word, in bytes.
 PREFIXES = (4, 5)
@@ -238,7 +238,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
 
 def toxicity(
-    docs: DataFrame, labels: DataFrame, training_rows: int = 8_000, key: str = "doc_id", text: str = "text", label: str = "toxic"
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text", label: str = "toxic"
 ) -> DataFrame:
     """Train on at most about ``training_rows`` labelled documents, then score every document.
 

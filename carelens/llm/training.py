@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from carelens.llm.text import sampled
 
+# Labelled documents that a classifier learns from, at most about.
+TRAINING_ROWS = 8_000
+
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, most_rows: int, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, labels: DataFrame, label: str, most_rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text"
 ) -> tuple[pa.Array, np.ndarray]:
     """Texts and 0/1 labels of about ``most_rows`` labelled documents, chosen by a hash of the key.
 
