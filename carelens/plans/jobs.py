@@ -8,12 +8,15 @@ functions are named after the result they produce.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from carelens import schemas
 from carelens.operators import cleaning
 from carelens.operators.master import build_master as _build_master
 from carelens.plans import analyses, approx, bi, dashboard, pipeline, reports, star
-from carelens.session import work_dir
+from carelens.session import checkpointed, work_dir
 from carelens.sources import read_star, read_table, read_visits_raw
 
 # The selection the dashboard opens with: the latest full year in the two
@@ -23,11 +26,29 @@ SAVED_CITIES = ("Varunapur", "Ostwick")
 SAVED_DEPARTMENTS = ()
 
 
-def visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned booking table over the whole raw log in ``data_dir``."""
+def visits(spark: SparkSession, data_dir: str, cleaned: str | None = None) -> DataFrame:
+    """The cleaned booking table: the one stored in the folder ``cleaned``, else the whole raw log of ``data_dir``, cleaned."""
+    if cleaned:
+        return spark.read.parquet(cleaned).select(schemas.VISITS.fieldNames())
     return cleaning.clean_visits(read_visits_raw(spark, data_dir))
 
 
+def over_visits(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job that runs ``report`` over the cleaned bookings.
+
+    ``cleaned`` names a table stored by an earlier run, which saves cleaning
+    the log again. Years, cities and departments select bookings after the
+    cleaning; further options go to the report.
+    """
+
+    def job(spark, data_dir, cleaned: str | None = None, years=(), cities=(), departments=(), **options):
+        selected = dashboard.apply_filters(visits(spark, data_dir, cleaned), years, cities, departments)
+        return report(selected, **options)
+
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
+
+
 def master(spark: SparkSession, data_dir: str, details: tuple = ("patients", "clinicians", "billing")) -> DataFrame:
     """Appointments with the columns of the tables in ``details``."""
     t = read_star(spark, data_dir)
@@ -54,212 +75,83 @@ def bi_export(spark, data_dir, out_dir: str | None = None):
     return bi.bi_export(pipeline.run_clean(spark, data_dir, out_dir or work_dir(spark, "bi_export")))
 
 
-def dataset_profile(spark, data_dir):
-    return bi.dataset_profile(visits(spark, data_dir))
+dataset_profile = over_visits(bi.dataset_profile)
 
 
 # --- standing analyses ------------------------------------------------------------
 
-def department_performance(spark, data_dir, year: int = analyses.DEFAULT_YEAR):
-    return analyses.department_performance(visits(spark, data_dir), year)
-
-
-def monthly_appointments(spark, data_dir):
-    return analyses.monthly_appointments(visits(spark, data_dir))
-
-
-def top_therapists(spark, data_dir, min_sessions: int = analyses.MIN_SESSIONS, k: int = analyses.TOP_K):
-    return analyses.top_therapists(visits(spark, data_dir), min_sessions, k)
-
-
-def attendance_by_city_type(spark, data_dir):
-    return analyses.attendance_by_city_type(visits(spark, data_dir))
-
-
-def patient_retention(spark, data_dir):
-    return analyses.patient_retention(visits(spark, data_dir))
-
-
-def revenue_leakage(spark, data_dir):
-    return analyses.revenue_leakage(visits(spark, data_dir))
-
-
-def weekend_vs_weekday(spark, data_dir):
-    return analyses.weekend_vs_weekday(visits(spark, data_dir))
-
-
-def wait_time_distribution(spark, data_dir):
-    return analyses.wait_time_distribution(visits(spark, data_dir))
-
-
-def crisis_seasonality(spark, data_dir):
-    return analyses.crisis_seasonality(visits(spark, data_dir))
-
-
-def referral_effectiveness(spark, data_dir):
-    return analyses.referral_effectiveness(visits(spark, data_dir))
+department_performance = over_visits(analyses.department_performance)
+monthly_appointments = over_visits(analyses.monthly_appointments)
+top_therapists = over_visits(analyses.top_therapists)
+attendance_by_city_type = over_visits(analyses.attendance_by_city_type)
+patient_retention = over_visits(analyses.patient_retention)
+revenue_leakage = over_visits(analyses.revenue_leakage)
+weekend_vs_weekday = over_visits(analyses.weekend_vs_weekday)
+wait_time_distribution = over_visits(analyses.wait_time_distribution)
+crisis_seasonality = over_visits(analyses.crisis_seasonality)
+referral_effectiveness = over_visits(analyses.referral_effectiveness)
 
 
 # --- workbook and printed report -----------------------------------------------------
 
-def executive_summary(spark, data_dir):
-    return reports.executive_summary(visits(spark, data_dir))
-
-
-def monthly_trend_pivot(spark, data_dir):
-    return reports.monthly_trend_pivot(visits(spark, data_dir))
-
-
-def department_analysis(spark, data_dir):
-    return reports.department_analysis(visits(spark, data_dir))
-
-
-def therapist_scorecard(spark, data_dir):
-    return reports.therapist_scorecard(visits(spark, data_dir))
-
-
-def therapist_lookup(spark, data_dir):
-    return reports.therapist_lookup(visits(spark, data_dir))
-
-
-def low_attendance_months(spark, data_dir, threshold: float = reports.LOW_ATTENDANCE_THRESHOLD):
-    return reports.low_attendance_months(visits(spark, data_dir), threshold)
-
-
-def city_breakdown(spark, data_dir):
-    return reports.city_breakdown(visits(spark, data_dir))
-
-
-def referral_share(spark, data_dir):
-    return reports.referral_share(visits(spark, data_dir))
-
-
-def business_insights(spark, data_dir):
-    return reports.business_insights(visits(spark, data_dir))
-
-
-def department_revenue_display(spark, data_dir):
-    return reports.department_revenue_display(visits(spark, data_dir))
+executive_summary = over_visits(reports.executive_summary)
+monthly_trend_pivot = over_visits(reports.monthly_trend_pivot)
+department_analysis = over_visits(reports.department_analysis)
+therapist_scorecard = over_visits(reports.therapist_scorecard)
+therapist_lookup = over_visits(reports.therapist_lookup)
+low_attendance_months = over_visits(reports.low_attendance_months)
+city_breakdown = over_visits(reports.city_breakdown)
+referral_share = over_visits(reports.referral_share)
+business_insights = over_visits(reports.business_insights)
+department_revenue_display = over_visits(reports.department_revenue_display)
 
 
 # --- dashboard -----------------------------------------------------------------------
 
-def filter_options(spark, data_dir):
-    return dashboard.filter_options(visits(spark, data_dir))
+filter_options = over_visits(dashboard.filter_options)
 
 
 def filtered_visits(spark, data_dir, years=SAVED_YEARS, cities=SAVED_CITIES, departments=SAVED_DEPARTMENTS):
     return dashboard.apply_filters(visits(spark, data_dir), years, cities, departments)
 
 
-def yoy_kpis(spark, data_dir):
-    return dashboard.yoy_kpis(visits(spark, data_dir))
-
-
-def monthly_trend(spark, data_dir):
-    return dashboard.monthly_trend(visits(spark, data_dir))
-
-
-def attendance_breakdown(spark, data_dir):
-    return dashboard.attendance_breakdown(visits(spark, data_dir))
-
-
-def type_breakdown(spark, data_dir):
-    return dashboard.type_breakdown(visits(spark, data_dir))
-
-
-def referral_counts(spark, data_dir):
-    return dashboard.referral_counts(visits(spark, data_dir))
-
-
-def satisfaction_gauge(spark, data_dir):
-    return dashboard.satisfaction_gauge(visits(spark, data_dir))
-
-
-def weekday_month_heatmap(spark, data_dir):
-    return dashboard.weekday_month_heatmap(visits(spark, data_dir))
-
-
-def department_satisfaction(spark, data_dir):
-    return dashboard.department_satisfaction(visits(spark, data_dir))
-
-
-def department_revenue_tree(spark, data_dir):
-    return dashboard.department_revenue_tree(visits(spark, data_dir))
-
-
-def therapist_performance(spark, data_dir):
-    return dashboard.therapist_performance(visits(spark, data_dir))
-
-
-def workload_trendline(spark, data_dir):
-    return dashboard.workload_trendline(visits(spark, data_dir))
-
-
-def top_crisis_therapists(spark, data_dir, k: int = dashboard.TOP_CRISIS_K):
-    return dashboard.top_crisis_therapists(visits(spark, data_dir), k)
-
-
-def age_distribution(spark, data_dir):
-    return dashboard.age_distribution(visits(spark, data_dir))
-
-
-def gender_distribution(spark, data_dir):
-    return dashboard.gender_distribution(visits(spark, data_dir))
-
-
-def city_revenue_per_visit(spark, data_dir):
-    return dashboard.city_revenue_per_visit(visits(spark, data_dir))
-
-
-def department_city_drilldown(spark, data_dir):
-    return dashboard.department_city_drilldown(visits(spark, data_dir))
-
-
-def referral_attendance(spark, data_dir):
-    return dashboard.referral_attendance(visits(spark, data_dir))
-
-
-def age_by_type(spark, data_dir):
-    return dashboard.age_by_type(visits(spark, data_dir))
-
-
-def financial_kpis(spark, data_dir):
-    return dashboard.financial_kpis(visits(spark, data_dir))
-
-
-def revenue_waterfall(spark, data_dir):
-    return dashboard.revenue_waterfall(visits(spark, data_dir))
-
-
-def monthly_fees_by_status(spark, data_dir):
-    return dashboard.monthly_fees_by_status(visits(spark, data_dir))
-
-
-def payment_distribution(spark, data_dir):
-    return dashboard.payment_distribution(visits(spark, data_dir))
-
-
-def leakage_by_department(spark, data_dir):
-    return dashboard.leakage_by_department(visits(spark, data_dir))
-
-
-def weekly_revenue(spark, data_dir):
-    return dashboard.weekly_revenue(visits(spark, data_dir))
-
-
-def financial_table(spark, data_dir):
-    return dashboard.financial_table(visits(spark, data_dir))
+yoy_kpis = over_visits(dashboard.yoy_kpis)
+monthly_trend = over_visits(dashboard.monthly_trend)
+attendance_breakdown = over_visits(dashboard.attendance_breakdown)
+type_breakdown = over_visits(dashboard.type_breakdown)
+referral_counts = over_visits(dashboard.referral_counts)
+satisfaction_gauge = over_visits(dashboard.satisfaction_gauge)
+weekday_month_heatmap = over_visits(dashboard.weekday_month_heatmap)
+department_satisfaction = over_visits(dashboard.department_satisfaction)
+department_revenue_tree = over_visits(dashboard.department_revenue_tree)
+therapist_performance = over_visits(dashboard.therapist_performance)
+workload_trendline = over_visits(dashboard.workload_trendline)
+top_crisis_therapists = over_visits(dashboard.top_crisis_therapists)
+age_distribution = over_visits(dashboard.age_distribution)
+gender_distribution = over_visits(dashboard.gender_distribution)
+city_revenue_per_visit = over_visits(dashboard.city_revenue_per_visit)
+department_city_drilldown = over_visits(dashboard.department_city_drilldown)
+referral_attendance = over_visits(dashboard.referral_attendance)
+age_by_type = over_visits(dashboard.age_by_type)
+financial_kpis = over_visits(dashboard.financial_kpis)
+revenue_waterfall = over_visits(dashboard.revenue_waterfall)
+monthly_fees_by_status = over_visits(dashboard.monthly_fees_by_status)
+payment_distribution = over_visits(dashboard.payment_distribution)
+leakage_by_department = over_visits(dashboard.leakage_by_department)
+weekly_revenue = over_visits(dashboard.weekly_revenue)
+financial_table = over_visits(dashboard.financial_table)
 
 
 def dashboard_page_bundle(
-    spark, data_dir, page: str = "executive_overview", years=SAVED_YEARS, cities=SAVED_CITIES, departments=SAVED_DEPARTMENTS
+    spark, data_dir, page: str = "executive_overview", years=SAVED_YEARS, cities=SAVED_CITIES, departments=SAVED_DEPARTMENTS,
+    cleaned: str | None = None,
 ):
-    """Every dataset of one page under a selection, as (dataset, row JSON) rows."""
-    from carelens.plans.pipeline import page_bundle
+    """Every dataset of one page under a selection, as (dataset, row JSON) rows.
 
-    selected = dashboard.apply_filters(visits(spark, data_dir), years, cities, departments)
-    return page_bundle(selected, page)
+    The selected bookings are stored once, and all datasets read them there.
+    """
+    selected = dashboard.apply_filters(visits(spark, data_dir, cleaned), years, cities, departments)
+    return pipeline.page_bundle(checkpointed(selected, "dashboard_page_bundle"), page)
 
 
 # --- BI views ------------------------------------------------------------------------
@@ -282,12 +174,8 @@ def bi_view_payment_status(spark, data_dir):
 
 # --- approximate ----------------------------------------------------------------------
 
-def approx_distinct_patients_by_month(spark, data_dir):
-    return approx.approx_distinct_patients_by_month(visits(spark, data_dir))
-
-
-def approx_fee_quantiles(spark, data_dir):
-    return approx.approx_fee_quantiles(visits(spark, data_dir))
+approx_distinct_patients_by_month = over_visits(approx.approx_distinct_patients_by_month)
+approx_fee_quantiles = over_visits(approx.approx_fee_quantiles)
 
 
 def approx_clean_visits(spark, data_dir):
@@ -350,8 +238,7 @@ def star_monthly_revenue(spark, data_dir):
 
 # --- further clinic reports -------------------------------------------------------------
 
-def therapist_monthly_trend(spark, data_dir):
-    return reports.therapist_monthly_trend(visits(spark, data_dir))
+therapist_monthly_trend = over_visits(reports.therapist_monthly_trend)
 
 
 def clinician_no_show_rates(spark, data_dir):
@@ -363,5 +250,4 @@ def revenue_by_insurance(spark, data_dir):
     return star.revenue_by_insurance(master(spark, data_dir))
 
 
-def patient_cohort_retention(spark, data_dir, days: int = analyses.RETURN_WINDOW_DAYS):
-    return analyses.patient_cohort_retention(visits(spark, data_dir), days)
+patient_cohort_retention = over_visits(analyses.patient_cohort_retention)

@@ -143,9 +143,13 @@ def management_workbook(spark: SparkSession, data_dir: str, out_dir: str | None
     for sheet, build in WORKBOOK_SHEETS.items():
         frame = build(cleaned)
         base = f"{out_dir}/{sheet_file_name(sheet)}"
-        write_csv(bi.bi_export(frame) if sheet == "Full Data" else frame, base)
-        write_parquet(frame, f"{base}_parquet")
-        outputs[sheet] = f"{base}_parquet"
+        if sheet == "Full Data":
+            write_csv(bi.bi_export(frame), base)
+            outputs[sheet] = f"{out_dir}/_stage/visits"
+        else:
+            outputs[sheet] = f"{base}_parquet"
+            write_parquet(frame, outputs[sheet])
+            write_csv(spark.read.parquet(outputs[sheet]), base)
     return _manifest(spark, outputs)
 
 
@@ -187,8 +191,7 @@ def star_workbook(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def page_bundle(v: DataFrame, page: str) -> DataFrame:
     """All datasets of one dashboard page as (dataset, row) rows, each row its JSON text.
 
-    The datasets share the cleaning sub-plan; Spark reuses its shuffle
-    across the union's branches instead of cleaning once per chart.
+    Every dataset reads ``v`` anew, so pass a stored table.
     """
     out = None
     for name, frame in dashboard.page_datasets(v, page).items():

@@ -51,7 +51,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_visits_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw booking log."""
+    """The raw booking log: the table in ``data_dir``, or the header CSV if that path ends in ``.csv``."""
+    if data_dir.endswith(".csv"):
+        return conform(read_csv_table(spark, data_dir, schemas.VISITS_RAW), schemas.VISITS_RAW, "visits_raw")
     return read_table(spark, data_dir, "visits_raw")
 
 
