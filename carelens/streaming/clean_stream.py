@@ -134,7 +134,7 @@ class CleanVisitsStream:
         return read_if_exists(self.spark, self._state_path(kind, version), ddl)
 
     def _write_state(self, kind: str, version: int, df: DataFrame) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(self._state_path(kind, version))
+        df.write.mode("overwrite").parquet(self._state_path(kind, version))
 
     @staticmethod
     def _merge_hist(old: DataFrame, fresh: DataFrame) -> DataFrame:
