@@ -50,8 +50,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     """Encode every whole text, append ``end_id``, and store the ids in ascending key order.
 
     ``tokenizer`` is the tokenizer's definition. Null and empty texts are a
-    single ``end_id``; null keys come first, and rows that share a key are
-    ordered by text.
+    single ``end_id``; null keys come first. Rows that share a key are ordered by
+    a hash of their text and may fill several shards.
     """
     kind = docs.schema[key].dataType
     schema = StructType([
@@ -74,8 +74,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
             yield pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in types], [name for name, _ in types])
 
     # The text is shuffled, not its ids: finding the ranges then never runs the tokenizer.
-    ordered = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    ordered = ordered.repartitionByRange("_key").sortWithinPartitions("_key", "_text")
+    # A key that many rows share is split by their texts, and repeated rows by the partition they come from.
+    split = {"_hash": F.xxhash64(text), "_from": F.spark_partition_id()}
+    ordered = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), *[column.alias(name) for name, column in split.items()])
+    ordered = ordered.repartitionByRange("_key", *split).sortWithinPartitions("_key", *split).drop(*split)
     ordered.mapInArrow(run, schema).write.mode("errorifexists").parquet(path)
 
 
@@ -87,7 +89,7 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
     shards = blocks.groupBy("shard").agg(
         F.min_by("first_key", "shard_start").alias("_first"), F.sum(F.element_at("offsets", -1)).alias("_ids")
     )
-    before = Window.orderBy(F.col("_first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(F.col("_first").asc_nulls_first(), "shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("_ids").over(before), F.lit(0)).alias("_before"))
     placed = blocks.join(F.broadcast(shards), "shard").select(
         "keys", "offsets", "width", "packed", (F.col("_before") + F.col("shard_start")).alias("start")

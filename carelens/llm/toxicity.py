@@ -226,11 +226,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
         words = split_words(part[text])
         raw, word, p = model.evidence(words)
         spans = [[] for _ in range(part.num_rows)]
-        letters = (words.data & 0xC0) != 0x80
-        for w, chance in zip(word[p >= 0.5].tolist(), p[p >= 0.5].tolist()):
+        toxic = word[p >= 0.5]
+        letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)]) if len(toxic) else None
+        for w, chance in zip(toxic.tolist(), p[p >= 0.5].tolist()):
             doc = int(np.searchsorted(words.first, w, "right")) - 1
-            start = int(np.count_nonzero(letters[words.at[doc] : words.start[w]]))
-            end = start + int(np.count_nonzero(letters[words.start[w] : words.end[w]]))
+            start, end = (int(letters[at] - letters[words.at[doc]]) for at in (words.start[w], words.end[w]))
             spans[doc].append({"start": start, "end": end, "probability": chance})
         return {"score": logistic(model.slope * raw + model.shift), "spans": spans}
 

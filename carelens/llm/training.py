@@ -19,13 +19,15 @@ def labelled_sample(
     """Texts and 0/1 labels of about ``most_rows`` labelled documents, chosen by a hash of the key.
 
     Rows without a label are left out; a key labelled twice counts as 1 if either label is.
+    Of rows that share a key the least text is taken, so the sample stays small however often a key repeats.
     """
     labels = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     labels = labels.groupBy(F.col(key).alias("_key")).agg(F.max(F.col(label).cast("int")).alias("_label"))
     share = min(1.0, most_rows / max(1, labels.count()))
     chosen = labels if share == 1.0 else labels.where(sampled("_key", share))
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
-    table = rows.select("_text", "_label").toArrow().combine_chunks()
+    rows = rows.groupBy("_key", "_label").agg(F.min("_text").alias("_text"))
+    table = rows.toArrow().sort_by("_key").combine_chunks()  # one order in every run
     texts = table["_text"].combine_chunks()
     return texts, table["_label"].to_numpy().astype(float)
 

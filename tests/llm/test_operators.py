@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from carelens.llm import components, decontamination, html, licenses, packing, quality, rules, simhash, token_store, toxicity, urls
 from carelens.llm.tokens import read_tokenizer
+from carelens.llm.training import labelled_sample
 
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SOLID = re.compile(r"[^\x20\x09-\x0D]+")
@@ -113,6 +114,24 @@ def test_token_store_round_trip(spark, docs, empty, scratch):
     assert token_store.read_tokens(spark, f"{scratch}/none").count() == 0
 
 
+def test_a_key_that_most_rows_share_fills_several_shards(spark, scratch):
+    rows = [(7, prose(n % 40, 30)) for n in range(600)] + [(n, "one two") for n in range(20) if n != 7]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    write = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in write}
+    try:
+        for name, value in write.items():
+            spark.conf.set(name, value)
+        token_store.write_tokens(docs, f"{scratch}/tokens", read_tokenizer(), 2)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert spark.read.parquet(f"{scratch}/tokens").where("array_contains(keys, 7)").select("shard").distinct().count() > 2
+    found = sorted(token_store.read_tokens(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == sorted(n for n, _ in rows)
+    assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1].tolist()]
+
+
 @pytest.mark.parametrize("width", [1, 3, 8, 11, 16, 17, 24, 31])
 def test_any_range_of_packed_ids_unpacks(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 101).astype(np.uint32)
@@ -231,6 +250,13 @@ def test_toxic_words_are_found_in_held_out_documents(spark):
     assert toxicity.toxicity(docs, labels.limit(0), label="bad").where("score < 0 or score > 1").count() == 0
 
 
+def test_a_repeated_key_gives_one_training_row(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, None), (3, "c")] + [(4, "d")] * 50, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (4, 1), (None, 1)], "doc_id long, bad int")
+    texts, marks = labelled_sample(docs, labels, "bad")
+    assert (texts.to_pylist(), marks.tolist()) == (["a", None, "d"], [1, 0, 1])
+
+
 def test_marginals_match_enumeration_of_all_taggings(spark):
     index = toxicity.HashIndex([toxicity.split_words(toxicity.pa.array(["bad"])).hashes()[0]])
     model = toxicity.ToxicityModel(index, np.array([3.0]), -2.0, np.array([[0.0, -1.0], [-0.5, 0.7]]))
