@@ -60,10 +60,15 @@ WORKBOOK_SHEETS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def _manifest(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
-    """One row per written output: name, path and row count read back from it."""
+def _manifest(spark: SparkSession, outputs: dict[str, str], same_rows: dict[str, str] | None = None) -> DataFrame:
+    """One row per written output: name, path and row count read back from it.
+
+    ``same_rows`` names, for outputs written as CSV, the stored table they were
+    made from row by row; its files hold their row count ready.
+    """
+    same_rows = same_rows or {}
     parts = [
-        spark.read.parquet(path).agg(
+        spark.read.parquet(same_rows.get(name, path)).agg(
             F.lit(name).alias("output"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("row_count")
         )
         for name, path in outputs.items()
@@ -119,9 +124,8 @@ def nightly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     shared checkpoint root). Returns the manifest of what was written."""
     out_dir = out_dir or work_dir(spark, "nightly_report_run")
     cleaned = run_clean(spark, data_dir, out_dir)
-    outputs = {"visits": f"{out_dir}/visits", "cleaning_audit": f"{out_dir}/cleaning_audit"}
-    frames = {"bi_export": bi.bi_export(cleaned)}
-    paths = {"bi_export": f"{out_dir}/bi_export_parquet"}
+    outputs = {name: f"{out_dir}/{name}" for name in ("visits", "cleaning_audit", "bi_export")}
+    frames, paths = {}, {}
     for name, build in NIGHTLY_REPORTS.items():
         frames[name] = build(cleaned)
         paths[name] = f"{out_dir}/reports/{name}"
@@ -131,7 +135,7 @@ def nightly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
             paths[name] = f"{out_dir}/dashboard/{name}"
     write_all(frames, paths)
     outputs.update(paths)
-    return _manifest(spark, outputs)
+    return _manifest(spark, outputs, {"bi_export": outputs["visits"]})
 
 
 def management_workbook(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,12 +149,12 @@ def management_workbook(spark: SparkSession, data_dir: str, out_dir: str | None
         base = f"{out_dir}/{sheet_file_name(sheet)}"
         if sheet == "Full Data":
             write_csv(bi.bi_export(frame), base)
-            outputs[sheet] = f"{out_dir}/_stage/visits"
+            outputs[sheet] = base
         else:
             outputs[sheet] = f"{base}_parquet"
             write_parquet(frame, outputs[sheet])
             write_csv(spark.read.parquet(outputs[sheet]), base)
-    return _manifest(spark, outputs)
+    return _manifest(spark, outputs, {"Full Data": f"{out_dir}/_stage/visits"})
 
 
 STAR_SHEETS = ["Summary", "Monthly Revenue", "Clinician Performance", "Demographics", "Master Data"]
