@@ -47,8 +47,10 @@ ENDS = {
 # A search for an open element to end stops here.
 FENCES = {"table", "ul", "ol", "dl", "body", "html"}
 
+# A quote opens a value only right after the equals sign; elsewhere it is an ordinary character.
+_ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>\"'][^\s>]*+|(?=>|\Z)))?+"
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)", re.S
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(([\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)", re.S | re.A
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_ ][a-z]+")  # says what stands beside it
@@ -105,6 +107,9 @@ def parse(page: str) -> Block:
         if found[2] is None:
             continue
         tag, closing = found[2].lower(), bool(found[1])
+        last = found[4] or ""
+        if tag in ("svg", "math") and last.endswith("/") and not last.strip("/ \t\n\f\r"):
+            continue  # it closes itself
         if tag in RAW and not closing:
             lower = page.lower() if lower is None else lower
             end = lower.find("</" + tag, at) if len(lower) == len(page) else page.find("</" + found[2], at)

@@ -308,6 +308,16 @@ def test_article_without_what_surrounds_it(spark):
     assert [found[n].text for n in range(2, 8)] == ["", "", "plain", "a <b>", "", "deep"]
 
 
+@pytest.mark.parametrize("tag", [
+    '<a href="x"">{}</a>', "<a title='x'' href=y>{}</a>", '<a href=x"y>{}</a>', '<a " href="a>b">{}</a>', "<a title = 'a>b'c\">{}</a>",
+    "<svg/>{}", '<svg width="1" />{}', "<math/>{}", "<svg width=1/>drawn</svg>{}",
+])
+def test_a_tag_ends_where_browsers_end_it(tag):
+    # Pages with stray quotes, made up for the test.
+    page = "<article><p>First words, " + tag.format("more") + ' and <b class="c">others</b>.</p><p>Last "words".</p></article>'
+    assert html.main_text(page) == 'First words, more and others.\nLast "words".'
+
+
 def test_blocks_follow_redirects_and_canonical_links(spark):
     rules_ = [urls.Rule("allow", "com"), urls.Rule("block", "bad.com"), urls.Rule("block", "net", "/x/"), urls.Rule("allow", "ok.bad.com", "/a")]
     canonical = '<head><link href="{}" rel="canonical">'
