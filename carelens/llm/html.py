@@ -6,6 +6,9 @@ The block whose children's densities sum highest holds the article (Sun, Song
 and Liao, "DOM based content extraction via text density"). The least density
 on the path from there to the body is the threshold that neighbouring blocks
 must reach to count as a part of it.
+
+Menus, notices, reader comments and the like are set apart first, by tag and by
+name. Forms and names can mislead, so a block that holds the article stays in.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from carelens.llm.text import add_columns
 
 # Elements whose text isn't part of the page's text.
 RAW = {"script", "style", "noscript", "template", "iframe", "object", "svg", "textarea", "title", "math", "canvas", "video", "audio"}
-# Elements that never hold an article's text.
+# Elements that surround an article.
 APART = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "fieldset", "label", "input"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that begin a block of text of their own.
@@ -31,14 +34,25 @@ BLOCKS = {
     "dd", "blockquote", "pre", "figure", "figcaption", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "address", "hgroup",
     "details", "summary", "center", "hr", "search",
 } | APART
+# Parts of a form or of the page's frame; whatever they hold, it isn't an article.
+CONTROLS = {"button", "select", "label", "input", "head"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in class, id or role that mark menus, adverts, notices and reader comments.
 MARKS = set(
     "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
     "footer sidebar cookie cookies consent gdpr notice popup modal newsletter subscribe subscription signup login share sharing social "
-    "comment comments disqus respond reply replies related recommended pagination pager toolbar widget contentinfo complementary search".split()
+    "comment comments disqus respond reply replies related recommended pagination pager toolbar contentinfo complementary search".split()
 )
 COMMENTS = {"comment", "comments", "reply", "replies"}
+# Words that leave a name's meaning as it is: an "ad-box" is an "ad", but "social-science" isn't "social".
+NEUTRAL = set(
+    "area bar block body bottom box container content form global inner item items left link links list main message outer overlay page panel "
+    "policy post primary right secondary section site slot text thread top unit widget wrap wrapper".split()
+)
+# How surely a block stands apart from the article.
+MAYBE, LIKELY, SURELY = 1, 2, 3
+# A block that likely stands apart is the article if it has this many characters, and so many times the text of all others.
+LEAST_CHARS, LEAST_TIMES = 200, 10
 # What an element's start ends first, if it is open: an end tag that may be left out.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -52,9 +66,9 @@ _ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(([\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)", re.S | re.A
 )
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_VALUES = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)|'([^']*+)|([^\s>\"'][^\s>]*+))[\"']?)?+", re.A)
 _LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_ ][a-z]+")  # says what stands beside it
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_SHOWN = re.compile(r":(?:block|flex|grid|inline|table|contents)")  # on some screens
 
 
 @dataclass
@@ -63,26 +77,42 @@ class Block:
 
     tag: str
     parent: Block | None = None
-    apart: bool = False  # holds no article text, whatever its density
+    apart: int = 0  # unless 0, its text isn't the article's, whatever its density
+    names: str = ""  # those that set it apart
     parts: list = field(default_factory=list)
     chars: int = 0
     tags: int = 1
     link_chars: int = 0
     link_tags: int = 0
+    unlinked: int = 0  # characters outside links that may be an article's
+    holds: frozenset = frozenset()  # which of article, main and h1 are in it
 
     def blocks(self) -> list[Block]:
         return [part for part in self.parts if isinstance(part, Block) and not part.apart]
 
 
-def _marked(tag: str, attributes: str) -> bool:
-    """Whether an element's names or state say that it isn't article text."""
+def _marked(tag: str, attributes: str) -> tuple[int, str]:
+    """How surely an element's names or state say that it isn't article text, and the names that do."""
     if not attributes or tag in ("body", "html", "main"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    names = " ".join(next(filter(None, found), "") for found in _NAMES.findall(attributes))
-    names = _LAYOUT.sub(" ", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())
-    return not (COMMENTS if tag == "article" else MARKS).isdisjoint(re.split("[^a-z]+", names))
+        return 0, ""
+    values = {}
+    for name, *value in _VALUES.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    names = [values.get(name, "") for name in ("class", "id", "role")]
+    out, found = 0, []
+    if (
+        "hidden" in values or values.get("aria-hidden", "").lower() == "true" or re.search(r"display\s*:\s*none", values.get("style", ""), re.I)
+        or "hidden" in names[0].split() and not _SHOWN.search(names[0])
+    ):
+        out = LIKELY
+    marks = COMMENTS if tag == "article" else MARKS
+    for name in _LAYOUT.sub(" ", re.sub("([a-z])([A-Z])", r"\1-\2", " ".join(names)).lower()).split():
+        words = set(re.split("[^a-z]+", name)) - {""}
+        if not marks.isdisjoint(words):
+            found.append(name)
+            plain = words <= MARKS | NEUTRAL
+            out = max(out, MAYBE if not plain else LIKELY if COMMENTS.isdisjoint(words) else SURELY)
+    return out, " ".join(found)
 
 
 def parse(page: str) -> Block:
@@ -141,8 +171,10 @@ def parse(page: str) -> Block:
                 here = here.parent
             links = 0
             # A site's header stands outside its article.
-            apart = tag in APART or _marked(tag, found[3]) or (tag == "header" and not _within(here, ("article", "main")))
-            block = Block(tag, here, apart)
+            apart = LIKELY if tag in APART or tag == "header" and not _within(here, ("article", "main")) else 0
+            apart = SURELY if tag in CONTROLS else MAYBE if tag in ("form", "fieldset") else apart
+            marked, names = _marked(tag, found[3])
+            block = Block(tag, here, max(apart, marked), names)
             here.parts.append(block)
             here = here if tag in VOID else block
 
@@ -156,6 +188,48 @@ def _within(block: Block | None, tags: tuple) -> Block | None:
     return found
 
 
+def _keep_article(root: Block) -> None:
+    """Take back in what was set apart but holds the article: it has more unlinked text than all that stands outside such blocks.
+
+    An article or main element in sight says where the article is. Then only
+    blocks inside it, or with another such element, come into question.
+    """
+    every, open_ = [], [root]
+    while open_:
+        every.append(open_.pop())
+        open_ += [part for part in every[-1].parts if isinstance(part, Block)]
+    if not any(block.apart for block in every):
+        return
+    for block in reversed(every):
+        block.unlinked += block.chars - block.link_chars
+        if block.apart != SURELY and block.parent is not None:
+            block.parent.unlinked += block.unlinked
+            block.parent.holds |= block.holds | {block.tag} & {"article", "main", "h1"}
+    while True:
+        seen = _in_order(root)
+        inside: set[int] = set()
+        for block in seen:
+            if block.tag in ("article", "main") and block.unlinked or id(block.parent) in inside:
+                inside.add(id(block))
+        rest = sum(block.chars - block.link_chars for block in seen if not inside or id(block) in inside)
+        found = None
+        for block in seen:
+            for part in block.parts:
+                if isinstance(part, Block) and part.apart in (MAYBE, LIKELY) and (found is None or part.unlinked > found.unlinked):
+                    sure = part.apart == MAYBE or part.holds and not inside
+                    asked = not inside or id(block) in inside or part.holds - {"h1"}
+                    if asked and part.unlinked > (rest if sure else max(LEAST_CHARS, LEAST_TIMES * rest)):
+                        found = part
+        if found is None:
+            return
+        for block in every:  # names that the article bears say nothing about others on its page
+            if found.names and block.names == found.names and block.apart == found.apart == MAYBE:
+                block.apart = 0
+        while found is not None:  # with it, what it merely wraps
+            found.apart, whole = 0, found.unlinked
+            found = next((part for part in found.parts if isinstance(part, Block) and part.apart <= MAYBE and part.unlinked == whole), None)
+
+
 def _in_order(root: Block) -> list[Block]:
     """All blocks that may hold the article, each before its children."""
     out, open_ = [], [root]
@@ -179,6 +253,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    _keep_article(root)
     order = _in_order(root)
     for block in reversed(order):
         for child in block.blocks():

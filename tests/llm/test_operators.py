@@ -318,6 +318,28 @@ def test_a_tag_ends_where_browsers_end_it(tag):
     assert html.main_text(page) == 'First words, more and others.\nLast "words".'
 
 
+@pytest.mark.parametrize("page", [
+    "<form action=/>{0}{1}{2}</form>", "<form><main>{1}</main></form>{0}{2}", "{0}<div class='elementor-widget-container'><article>{1}</article></div>{2}",
+    "{0}<article><div class='elementor-widget-heading'>{3}</div><div class='elementor-widget-text'>{4}</div></article>{2}",
+    "{0}<div class='social-science'>{1}</div>{2}", "{0}<div class='social-science'>{3}</div><div class='social-science'>{4}</div>{2}",
+    "{0}<article class=post><div class='content hidden md:block'>{1}</div></article>{2}", "{0}<div class=notice>{1}</div>{2}",
+    "<form>{0}<div class='sidebar'><main>{1}</main></div>{2}</form>", "{0}<div style='display: none'>{1}</div>{2}", "{0}<aside><article>{1}</article></aside>{2}",
+])
+def test_a_wrapper_does_not_hide_the_article(page):
+    first, last = "<h2>A title</h2><p>" + "Some words of the article. " * 9 + "</p>", "<p>" + "Its other words. " * 12 + "</p>"
+    menu, notice = "<nav><a href=/>Home</a> menu</nav>", "<div class=cookie-notice><p>We use cookies.</p></div><footer>A footer</footer>"
+    lines = html.main_text("<body>" + page.format(menu, first + last, notice, first, last)).split("\n")
+    assert lines == ["A title", ("Some words of the article. " * 9).strip(), ("Its other words. " * 12).strip()]
+
+
+def test_longer_surroundings_do_not_replace_a_short_article():
+    side = "<p>" + "Words from somewhere else on the page. " * 5 + "</p>"
+    for name in ("class=comments", "class=cookie-consent", "class=sidebar", "id=site-footer", "style='display:none'"):
+        assert html.main_text(f"<div class=post><h1>Title</h1><p>A short article of one line.</p></div><div {name}>{side}</div>") == (
+            "Title\nA short article of one line."
+        )
+
+
 def test_blocks_follow_redirects_and_canonical_links(spark):
     rules_ = [urls.Rule("allow", "com"), urls.Rule("block", "bad.com"), urls.Rule("block", "net", "/x/"), urls.Rule("allow", "ok.bad.com", "/a")]
     canonical = '<head><link href="{}" rel="canonical">'
