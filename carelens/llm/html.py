@@ -71,6 +71,10 @@ _LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_ ][a-z]+")  # says what stand
 _SHOWN = re.compile(r":(?:block|flex|grid|inline|table|contents)")  # on some screens
 
 
+class Linked(str):
+    """Text inside a link."""
+
+
 @dataclass
 class Block:
     """A block element: its parts are texts and blocks in page order."""
@@ -115,6 +119,10 @@ def _marked(tag: str, attributes: str) -> tuple[int, str]:
     return out, " ".join(found)
 
 
+def _size(text: str) -> int:
+    return len(text) - text.count(" ") if text.strip() else 0
+
+
 def parse(page: str) -> Block:
     """The page's tree of blocks; missing, misplaced and cut-off tags are tolerated."""
     root = here = Block("html")
@@ -123,8 +131,8 @@ def parse(page: str) -> Block:
     def write(text: str) -> None:
         if text:
             text = html.unescape(text) if "&" in text else text
-            here.parts.append(text)
-            size = len(text) - text.count(" ") if text.strip() else 0
+            here.parts.append(Linked(text) if links else text)
+            size = _size(text)
             here.chars += size
             here.link_chars += size if links else 0
 
@@ -279,32 +287,35 @@ def main_text(page: str | None) -> str:
                 if 2 * child.link_chars < child.chars and (density[id(child)] >= least or child.tag in HEADINGS or child.tag == "p")
             )
     lines: list[str] = []
-    _write(root, kept, {id(block) for block in path}, lines)
+    _write(root, kept, {id(block) for block in path}, chosen.tag not in ("article", "main"), lines)
     return "\n".join(lines)
 
 
-def _write(root: Block, kept: set[int], path: set[int], lines: list[str]) -> None:
-    """Texts of the kept blocks and all they hold. Text directly on the path to them stays out."""
+def _write(root: Block, kept: set[int], path: set[int], loose: bool, lines: list[str]) -> None:
+    """Texts of the kept blocks and all they hold.
+
+    With ``loose``, text that stands directly on the path to them is kept as a paragraph there would be: unless half of it is links.
+    """
     run: list[str] = []
 
-    def end_block() -> None:
+    def end_block(inside: bool) -> None:
         text = " ".join("".join(run).split())
-        run.clear()
-        if text:
+        if text and (inside or 2 * sum(_size(part) for part in run if isinstance(part, Linked)) < sum(map(_size, run))):
             lines.append(text)
+        run.clear()
 
     open_ = [(iter(root.parts), id(root) in kept)]
     while open_:
         parts, inside = open_[-1]
         part = next(parts, None)
         if part is None:
-            end_block()
+            end_block(inside)
             open_.pop()
         elif isinstance(part, str):
-            if inside:
+            if inside or loose:
                 run.append(part)
         else:
-            end_block()
+            end_block(inside)
             if not part.apart and (inside or id(part) in kept or id(part) in path):
                 open_.append((iter(part.parts), inside or id(part) in kept))
 

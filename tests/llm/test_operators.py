@@ -340,6 +340,15 @@ def test_longer_surroundings_do_not_replace_a_short_article():
         )
 
 
+def test_text_beside_the_densest_block_stays():
+    five = "".join(f"<p>{'Some words of the article. ' * 9}{n}</p>" for n in range(5))
+    page = "<body><a href=/>Home</a> &gt; <a href=/n>News</a><hr>Lead <b>sentence</b>.<div>{}</div>Last <a href=x>one</a>, a sentence.</body>"
+    lines = html.main_text(page.format(five)).split("\n")
+    assert (lines[0], len(lines), lines[-1]) == ("Lead sentence.", 7, "Last one, a sentence.")
+    lines = html.main_text(page.format(f"<article>{five}</article>")).split("\n")
+    assert len(lines) == 5
+
+
 def test_blocks_follow_redirects_and_canonical_links(spark):
     rules_ = [urls.Rule("allow", "com"), urls.Rule("block", "bad.com"), urls.Rule("block", "net", "/x/"), urls.Rule("allow", "ok.bad.com", "/a")]
     canonical = '<head><link href="{}" rel="canonical">'
