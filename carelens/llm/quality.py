@@ -1,7 +1,7 @@
 """Text quality from a factorisation machine.
 
-Each document is a sparse vector of hashed words, structure statistics and its
-stated length. The machine scores it with a weight per feature and a
+Each document is a sparse vector of hashed words, structure statistics and the
+length that its table states. The machine scores it with a weight per feature and a
 low-rank weight per pair of features; the sum-of-squares identity
 
     sum over pairs <v_i, v_j> x_i x_j = 1/2 sum over k ((sum v_ik x_i)^2 - sum v_ik^2 x_i^2)
@@ -15,7 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelens.llm.text import SOLID, add_columns, slices, split_words
 from carelens.llm.training import TRAINING_ROWS, labelled_sample, log_odds, logistic
@@ -25,11 +27,19 @@ WORD_BUCKETS = 1 << 14
 STRUCTURE = (
     "constant", "length", "words", "word length", "upper case", "digits", "symbols", "punctuation", "bars",
     "beyond ASCII", "lines", "line length", "repeated words", "repeated neighbours", "one-letter words",
+    "stated length",
 )
 
 
-def document_features(column: pa.Array, dtype=np.float32) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Structure statistics per document; bucket, weight and document of each distinct word."""
+def document_features(
+    column: pa.Array, dtype=np.float32, stated: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Structure statistics per document; bucket, weight and document of each distinct word.
+
+    ``stated`` holds the characters that each document is said to have; where it is missing they are counted.
+    """
+    chars = pc.fill_null(pc.utf8_length(column), 0).cast(pa.float64())
+    chars = chars if stated is None else pc.coalesce(stated.cast(pa.float64()), chars)
     words = split_words(column, SOLID, lower=False)
     data, at, docs = words.data, words.at, len(column)
     size = np.maximum(np.diff(at), 1)
@@ -50,6 +60,7 @@ def document_features(column: pa.Array, dtype=np.float32) -> tuple[np.ndarray, n
         np.bincount(doc, length, docs) / count / 10, *kinds[:, :6].T,
         np.log1p(lines) / 10, np.log1p(size / lines) / 10, 1 - distinct / count,
         np.bincount(doc, same, docs) / count, np.bincount(doc, length == 1, docs) / count,
+        np.log1p(np.maximum(chars.to_numpy(zero_copy_only=False), 0)) / 10,
     ], 1)
     weight = np.sqrt(seen / count[owner])  # squares sum to about one per document
     return structure.astype(dtype), bucket, weight.astype(dtype), owner
@@ -90,15 +101,17 @@ class QualityModel:
 
 
 def train_quality(
-    texts: pa.Array, labels: np.ndarray, rank: int = 4, passes: int = 60, rate: float = 0.1, ridge: float = 1e-4, seed: int = 7
+    texts: pa.Array, labels: np.ndarray, stated: pa.Array | None = None,
+    rank: int = 4, passes: int = 60, rate: float = 0.1, ridge: float = 1e-4, seed: int = 7,
 ) -> QualityModel:
     """Fit by Adagrad over slices of the sample; the seed fixes the first factors."""
     random = np.random.default_rng(seed)
     m = len(STRUCTURE)
     model = QualityModel(np.zeros(m + WORD_BUCKETS), random.normal(0, 0.05, (m + WORD_BUCKETS, rank)))
     parts, row = [], 0
-    for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", most=1 << 20):
-        parts.append((document_features(part["text"], np.float64), labels[row : row + part.num_rows]))
+    stated = pa.nulls(len(texts), pa.int64()) if stated is None else stated
+    for part in slices([pa.RecordBatch.from_arrays([texts, stated], ["text", "stated"])], "text", most=1 << 20):
+        parts.append((document_features(part["text"], np.float64, part["stated"]), labels[row : row + part.num_rows]))
         row += part.num_rows
     if not row or labels.min() == labels.max():
         model.factors[:] = 0
@@ -127,24 +140,27 @@ def train_quality(
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text", stated: str = "n_chars") -> DataFrame:
     """The key and a quality score (0 to 1) of every whole text.
 
     Null and empty texts are scored as documents without words. Repeated rows each give a row.
+    The column ``stated`` may be missing.
     """
     small = QualityModel(model.linear.astype(np.float32), model.factors.astype(np.float32), model.prior)
 
     def score(part: pa.RecordBatch) -> dict:
-        return {"score": logistic(small.raw(*document_features(part[text]))[0].astype(float))}
+        return {"score": logistic(small.raw(*document_features(part[text], stated=part[stated]))[0].astype(float))}
 
-    return add_columns(docs, "score double", score, text, (key,))
+    docs = docs if stated in docs.columns else docs.withColumn(stated, F.lit(None).cast("long"))
+    return add_columns(docs, "score double", score, text, (key,), (stated,))
 
 
 def quality(
-    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text", label: str = "quality"
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text", label: str = "quality",
+    stated: str = "n_chars",
 ) -> DataFrame:
     """Train on at most about ``training_rows`` labelled documents, then score every document.
 
     Without labelled rows every document scores one half.
     """
-    return score_quality(docs, train_quality(*labelled_sample(docs, labels, label, training_rows, key, text)), key, text)
+    return score_quality(docs, train_quality(*labelled_sample(docs, labels, label, training_rows, key, text, stated)), key, text, stated)

@@ -119,8 +119,8 @@ def _row() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_row().alias("_row"), "text")
+def _texts(docs: DataFrame, *also: str) -> DataFrame:
+    return docs.select(_row().alias("_row"), "text", *(name for name in also if name in docs.columns))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -138,8 +138,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality reaches the threshold."""
     labels = _table(spark, data_dir, "labels").where(~held_out())
-    model = quality.train_quality(*labelled_sample(docs, labels, "quality"))
-    return _without(docs, quality.score_quality(_texts(docs), model, "_row").where(F.col("score") < QUALITY_THRESHOLD))
+    model = quality.train_quality(*labelled_sample(docs, labels, "quality", also="n_chars"))
+    return _without(docs, quality.score_quality(_texts(docs, "n_chars"), model, "_row").where(F.col("score") < QUALITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -278,6 +278,14 @@ def test_quality_of_held_out_documents(spark):
     assert {r.score for r in quality.quality(docs, good.limit(0), label="bad").collect()} == {0.5}
 
 
+def test_quality_learns_from_the_stated_length(spark):
+    docs, labels = _labelled(spark, lambda text: text)
+    docs = docs.withColumn("n_chars", F.when(F.col("doc_id") % 4 == 0, 5_000_000).when(F.col("doc_id") % 4 == 1, F.length("text")))
+    found = by_id(quality.quality(docs, labels.where("doc_id < 200"), label="bad"))
+    bad, good = (np.mean([found[n].score for n in range(200, 300) if (n % 4 == 0) == kind]) for kind in (True, False))
+    assert bad > good + 0.3
+
+
 def test_pairwise_scores_match_the_double_sum():
     draw = np.random.default_rng(2)
     m = len(quality.STRUCTURE)
