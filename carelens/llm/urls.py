@@ -58,8 +58,10 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def resource(url: Column) -> Column:
-    """The URL without its fragment, which names a place inside the same document."""
-    return F.regexp_replace(url, r"(?s)#.*$", "")
+    """The URL without its fragment, which names a place inside the same document; A-Z of scheme and host lower-cased."""
+    whole = F.regexp_replace(url, r"(?s)#.*$", "")
+    site = F.regexp_extract(whole, r"(?s)^.*?://[^/?]*", 0)
+    return F.concat(ascii_lower(site), F.substring(whole, F.length(site) + 1, F.length(whole)))
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

@@ -375,3 +375,11 @@ def test_blocks_follow_redirects_and_canonical_links(spark):
         1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "allow", 7: "allow", 8: "allow", 9: "allow", 10: "block",
     }
     assert urls.judge_urls(frame.limit(0), rules_).count() == 0
+
+
+def test_aliases_ignore_the_case_of_scheme_and_host(spark):
+    pages = [(1, "http://one.org/1", ""), (2, "HTTP://One.org/1#top", ""), (3, "http://one.org/A", ""), (4, "http://one.org/a", ""), (5, "No#Scheme", "")]
+    redirects = spark.createDataFrame([("http://ONE.org/1", "http://bad.com/"), ("http://One.org/A", "http://bad.com/")], "source string, target string")
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = by_id(urls.judge_urls(frame, [urls.Rule("block", "bad.com")], redirects), "page_id")
+    assert [found[n].verdict for n in range(1, 6)] == ["block", "block", "block", "allow", "allow"]
