@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import decontamination, html, licenses, packing, quality, rules, simhash, token_store, toxicity, urls
+from carelens.llm import (
+    decontamination, html, licenses, packing, quality, rules, search, simhash, token_store, toxicity, urls, whitening,
+)
 from carelens.llm.tokens import read_tokenizer
 from carelens.llm.training import labelled_sample
 from carelens.session import checkpointed, work_dir
@@ -111,6 +113,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    found = search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on its sixteen strongest components, one row for each."""
+    vectors, scaling = _table(spark, data_dir, "embeddings"), {"scale": 64, "shift": 1_000_000}
+    model = whitening.train_whitening(vectors, k=16, **scaling)
+    rows = whitening.whiten(vectors, model, **scaling)
+    rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        # With very many vectors the sum no longer fits a long: NULL, not a failed run.
+        F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 # Filters and the last step of the corpus pipeline: (spark, docs, data_dir) -> DataFrame.
 # Ids may be missing or repeated, so filters tell rows apart by id and text.
 
