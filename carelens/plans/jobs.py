@@ -1,5 +1,5 @@
 """Runnable jobs: each reads the clinic tables from ``data_dir`` and returns
-one result DataFrame (lazy; nothing is collected here).
+one result DataFrame. Reports are lazy; jobs that write tables run at once.
 
 Flat-log jobs read ``visits_raw`` and clean it first, so every result is
 over the whole cleaned log; star jobs read the normalised tables. The
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens import schemas
 from carelens.operators import cleaning
 from carelens.operators.master import build_master as _build_master
-from carelens.plans import analyses, approx, bi, dashboard, pipeline, reports, star
+from carelens.plans import analyses, approx, bi, dashboard, loading, pipeline, reports, star
 from carelens.session import checkpointed, work_dir
-from carelens.sources import read_star, read_table, read_visits_raw
+from carelens.sources import TableStore, read_star, read_table, read_visits_raw
 
 # The selection the dashboard opens with: the latest full year in the two
 # busiest clinics, every department.
@@ -184,6 +184,11 @@ def approx_clean_visits(spark, data_dir):
 
 # --- star tables ----------------------------------------------------------------------
 
+def load_star_tables(spark, data_dir, out_dir: str | None = None):
+    """Load patients, clinicians, appointments and invoices under their keys; return the rows set aside, with the reason."""
+    return loading.load_tables(read_star(spark, data_dir), TableStore(spark, out_dir or work_dir(spark, "load_star_tables")))
+
+
 def build_master(spark, data_dir, out_dir: str | None = None):
     """Write the master table and the dimension exports; return the stored master table."""
     return pipeline.export_star(spark, data_dir, out_dir or work_dir(spark, "build_master"))

@@ -9,8 +9,10 @@ from carelens.sources.tables import (
     require_columns,
 )
 from carelens.sources.sinks import write_csv, write_parquet
+from carelens.sources.store import TableStore
 
 __all__ = [
+    "TableStore",
     "read_csv_table",
     "read_star",
     "read_table",
