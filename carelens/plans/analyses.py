@@ -214,3 +214,26 @@ def patient_cohort_retention(v: DataFrame, days: int = RETURN_WINDOW_DAYS) -> Da
         .withColumn("return_rate", ratio("returned", "patients"))
         .orderBy("cohort_month")
     )
+
+
+# Letters with their accents, and digits, of any script.
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def comment_words(feedback: DataFrame) -> DataFrame:
+    """Every word of the survey comments: how many comments hold it, and the mean scores of those.
+
+    Words are in lower case, and one repeated in a comment counts once. Comments
+    are taken apart inside the scan's task, and a word that most of them hold is
+    added up there before it is sent on.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("Comments", F.lit(WORD), 0), F.lower))
+    return (
+        feedback.select(F.explode(words).alias("word"), "SatisfactionScore", "ImprovementIndex")
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("comments"),
+            F.avg("SatisfactionScore").alias("avg_satisfaction"),
+            F.avg("ImprovementIndex").alias("avg_improvement"),
+        )
+    )

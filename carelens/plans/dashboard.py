@@ -226,36 +226,22 @@ def department_revenue_tree(v: DataFrame) -> DataFrame:
     """Department nodes under a root: revenue and attendance %, the root holding
     total revenue and the revenue-weighted mean of the department rates.
 
-    One pass: the department rows (a handful) get the root's totals from a
-    window over all of them, and the first department row also emits the
-    root node.
+    One pass: the department rows (a handful) are gathered in one row that has
+    the totals, so the root stands even without any department.
     """
     depts = (
         v.where(F.col("department").isNotNull())
         .groupBy("department")
         .agg(sum0("revenue").alias("revenue"), pct(attended(), rows()).alias("attendance_pct"))
     )
-    everything = Window.partitionBy()
-    totals = depts.select(
-        "*",
-        F.sum("revenue").over(everything).alias("_total"),
-        F.try_divide(F.sum(F.col("revenue") * F.col("attendance_pct")).over(everything), F.sum("revenue").over(everything)).alias("_weighted"),
-        F.row_number().over(Window.orderBy("department")).alias("_rn"),
-    )
-    leaf = F.struct(
-        F.col("department").alias("node"),
-        F.lit(TREE_ROOT).alias("parent"),
-        F.col("revenue").alias("revenue"),
-        F.col("attendance_pct").alias("attendance_pct"),
-    )
-    root = F.struct(
-        F.lit(TREE_ROOT).alias("node"),
-        F.lit(None).cast("string").alias("parent"),
-        F.col("_total").alias("revenue"),
-        F.col("_weighted").alias("attendance_pct"),
+    leaf = F.struct(F.col("department").alias("node"), F.lit(TREE_ROOT).alias("parent"), "revenue", "attendance_pct")
+    whole = depts.agg(
+        F.collect_list(leaf).alias("leaves"),
+        sum0("revenue").alias("revenue"),
+        F.try_divide(F.sum(F.col("revenue") * F.col("attendance_pct")), F.sum("revenue")).alias("attendance_pct"),
     )
-    nodes = F.when(F.col("_rn") == 1, F.array(leaf, root)).otherwise(F.array(leaf))
-    return totals.select(F.inline(nodes)).orderBy(F.asc_nulls_first("parent"), "node")
+    root = F.struct(F.lit(TREE_ROOT).alias("node"), F.lit(None).cast("string").alias("parent"), "revenue", "attendance_pct")
+    return whole.select(F.inline(F.concat(F.array(root), "leaves"))).orderBy(F.asc_nulls_first("parent"), "node")
 
 
 def therapist_performance(v: DataFrame) -> DataFrame:
@@ -339,13 +325,20 @@ def city_revenue_per_visit(v: DataFrame) -> DataFrame:
     )
 
 
+def _with_a_total(groups: DataFrame) -> DataFrame:
+    """``groups`` and a row of NULLs: a rollup over no rows at all has no grand total."""
+    nothing = groups.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in groups.schema])
+    return groups.unionByName(nothing)
+
+
 def department_city_drilldown(v: DataFrame) -> DataFrame:
     """Booking counts by department, by city within department, with subtotals and a grand total."""
-    level = F.grouping_id()
+    pairs = v.where(F.col("department").isNotNull() & F.col("city").isNotNull()).groupBy("department", "city").agg(rows().alias("n"))
     return (
-        v.where(F.col("department").isNotNull() & F.col("city").isNotNull())
+        _with_a_total(pairs)
         .rollup("department", "city")
-        .agg(level.alias("_g"), rows().alias("count"))
+        .agg(F.grouping_id().alias("_g"), sum0("n").cast("long").alias("count"))
+        .where((F.col("_g") == 3) | F.col("department").isNotNull())
         .select(
             F.when(F.col("_g") == 0, "city").when(F.col("_g") == 1, "department").otherwise("all").alias("level"),
             "department",
@@ -498,14 +491,14 @@ def financial_table(v: DataFrame, statuses: list[str] | None = None) -> DataFram
         statuses = [r[0] for r in cells.select("payment_status").distinct().collect()]
     columns = _column_names(statuses)
     status, fees = F.col("payment_status"), F.col("_fees")
-    table = cells.rollup("department").agg(
+    table = _with_a_total(cells).rollup("department").agg(
         F.grouping_id().alias("_g"),
         *[sum0(F.when(status == s, fees)).alias(f"_fees_{i}") for i, s in enumerate(columns)],
         sum0(fees).alias("Grand_Total"),
     )
     of = {s: F.col(f"_fees_{i}") for i, s in enumerate(columns)}
     billed = of["Paid"] + of["Pending"] + of["Waived"]
-    return table.select(
+    return table.where((F.col("_g") == 1) | F.col("department").isNotNull()).select(
         F.when(F.col("_g") == 1, F.lit(GRAND_TOTAL)).otherwise(F.col("department")).alias("department"),
         *[of[s].alias(name) for s, name in columns.items()],
         "Grand_Total",

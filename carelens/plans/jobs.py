@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens import schemas
 from carelens.operators import cleaning
 from carelens.operators.master import build_master as _build_master
-from carelens.plans import analyses, approx, bi, dashboard, loading, pipeline, reports, star
+from carelens.plans import analyses, approx, bi, dashboard, loading, pipeline, release, reports, star
 from carelens.session import checkpointed, work_dir
 from carelens.sources import TableStore, read_star, read_table, read_visits_raw
 
@@ -156,20 +156,20 @@ def dashboard_page_bundle(
 
 # --- BI views ------------------------------------------------------------------------
 
-def bi_view_department_attendance(spark, data_dir):
-    return bi.bi_view_department_attendance(bi_export(spark, data_dir))
+def over_extract(view: Callable[[DataFrame], DataFrame]) -> Callable[..., DataFrame]:
+    """A job that computes one view of the BI extract, without writing the extract."""
 
+    def on_extract(v: DataFrame) -> DataFrame:
+        return view(bi.bi_export(v))
 
-def bi_view_age_group_by_month(spark, data_dir):
-    return bi.bi_view_age_group_by_month(bi_export(spark, data_dir))
+    on_extract.__name__, on_extract.__doc__ = view.__name__, view.__doc__
+    return over_visits(on_extract)
 
 
-def bi_view_monthly_revenue_running(spark, data_dir):
-    return bi.bi_view_monthly_revenue_running(bi_export(spark, data_dir))
-
-
-def bi_view_payment_status(spark, data_dir):
-    return bi.bi_view_payment_status(bi_export(spark, data_dir))
+bi_view_department_attendance = over_extract(bi.bi_view_department_attendance)
+bi_view_age_group_by_month = over_extract(bi.bi_view_age_group_by_month)
+bi_view_monthly_revenue_running = over_extract(bi.bi_view_monthly_revenue_running)
+bi_view_payment_status = over_extract(bi.bi_view_payment_status)
 
 
 # --- approximate ----------------------------------------------------------------------
@@ -194,6 +194,13 @@ def build_master(spark, data_dir, out_dir: str | None = None):
     return pipeline.export_star(spark, data_dir, out_dir or work_dir(spark, "build_master"))
 
 
+def deidentified_extract(spark, data_dir, secret: bytes | str | None = None, out_dir: str | None = None):
+    """Write the master table without anything that reveals a patient, replacing an earlier extract, and return it."""
+    store = TableStore(spark, out_dir or work_dir(spark, "deidentified_extract"))
+    store.replace(extract=release.deidentified_extract(master(spark, data_dir), secret))
+    return store.read("extract")
+
+
 def billing_by_month(spark, data_dir):
     return star.billing_by_month(read_table(spark, data_dir, "billing"))
 
@@ -256,3 +263,7 @@ def revenue_by_insurance(spark, data_dir):
 
 
 patient_cohort_retention = over_visits(analyses.patient_cohort_retention)
+
+
+def comment_words(spark, data_dir):
+    return analyses.comment_words(read_table(spark, data_dir, "feedback"))

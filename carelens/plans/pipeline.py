@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from carelens import schemas
 from carelens.operators import cleaning
 from carelens.operators.master import build_master
 from carelens.plans import analyses, bi, dashboard, reports, star
-from carelens.session import work_dir
-from carelens.sources import read_star, read_visits_raw, write_csv, write_parquet
+from carelens.session import checkpointed, work_dir
+from carelens.sources import TableStore, read_csv_table, read_star, read_visits_raw, write_csv, write_parquet
 
 # Report tables of the nightly run, each a function of the cleaned bookings.
 NIGHTLY_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -138,6 +139,39 @@ def nightly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _manifest(spark, outputs, {"bi_export": outputs["visits"]})
 
 
+# Reports of a run over CSV logs.
+CSV_REPORTS = [
+    "executive_summary", "monthly_trend_pivot", "department_analysis", "therapist_scorecard", "therapist_lookup",
+    "low_attendance_months", "city_breakdown", "referral_share", "business_insights",
+]
+
+
+def _table_totals(name: str, table: DataFrame) -> DataFrame:
+    """A table's rows and its revenue, NULL if it has no such column."""
+    revenue = next((F.col(c) for c in table.columns if c.lower() in ("revenue", "total_revenue")), None)
+    total = F.lit(None) if revenue is None else F.coalesce(F.sum(revenue), F.lit(0.0))
+    return table.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"), total.cast("double").alias("revenue_total"))
+
+
+def csv_report_run(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """From a booking log in header CSV files to every management report.
+
+    The files are parsed once and the log is cleaned once; all reports read the stored
+    cleaned table. A run replaces the tables of the one before in the store at
+    ``out_dir`` together, when all are written. Returns the rows and the revenue of each table.
+    """
+    version = TableStore(spark, out_dir or work_dir(spark, "csv_report_run")).new_version()
+    raw = checkpointed(read_csv_table(spark, csv_path, schemas.VISITS_RAW), "csv_report_run")
+    groups = checkpointed(cleaning.dedup_with_counts(cleaning.repaired_with_issue_flags(raw)), "csv_report_run")
+    cleaned = version.write("clean_visits", cleaning.cleaned_from_groups(groups), ("year",))
+    frames = {"bi_export": bi.bi_export(cleaned), "cleaning_audit": cleaning.audit_from_groups(groups)}
+    frames |= {name: NIGHTLY_REPORTS[name](cleaned) for name in CSV_REPORTS}
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        written = dict(zip(frames, pool.map(version.write, frames, frames.values())))
+    version.publish()
+    return reduce(DataFrame.unionByName, [_table_totals(name, table) for name, table in {"clean_visits": cleaned, **written}.items()])
+
+
 def management_workbook(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The workbook's sheets, each written as a header CSV folder (the detail
     sheet is the whole cleaned table). Returns the manifest."""

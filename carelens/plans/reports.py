@@ -36,7 +36,7 @@ def executive_summary(v: DataFrame) -> DataFrame:
     total = F.coalesce(F.max(F.when(overall, F.col("_rows"))), F.lit(0)).cast("long")
     return g.agg(
         total.alias("total_appointments"),
-        F.when(total > 0, F.coalesce(F.max(F.when(overall, F.col("_revenue"))), F.lit(0.0))).alias("total_revenue"),
+        F.coalesce(F.max(F.when(overall, F.col("_revenue"))), F.lit(0.0)).alias("total_revenue"),
         ratio(F.max(F.when(overall, F.col("_attended"))), total).alias("attendance_rate"),
         F.max(F.when(overall, F.col("_sat"))).alias("avg_satisfaction"),
         F.max(F.when(overall, F.col("_wait"))).alias("avg_wait"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carelens.sources.tables import CSV_FORMAT
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path`` (every partition, not only those
@@ -15,12 +17,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header CSV folder. Strings are written as they are (no trimming) and
-    NULL stays an empty field, never a text placeholder."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Header CSV folder. Strings are written as they are (no trimming, quotes
+    doubled) and NULL stays an empty field, never a text placeholder."""
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from carelens import schemas
 
@@ -71,34 +71,37 @@ def truthy(col: Column) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(text.isin("1", "yes", "true"))
 
 
+# Quotes inside a text are doubled, and a text in quotes may hold line breaks.
+CSV_FORMAT = {
+    "header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _from_text(name: str, dtype) -> Column:
+    text = F.nullif(F.col(f"`{name}`"), F.lit(""))
+    if isinstance(dtype, BooleanType):
+        return truthy(text).alias(name)
+    if isinstance(dtype, IntegerType):  # other tools write whole numbers as 35.0 where some are missing
+        return text.try_cast("double").try_cast("int").alias(name)
+    return text.try_cast(dtype).alias(name)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Header CSV scan with a declared schema.
+    """Header CSV files with a declared schema, their columns in any order.
 
-    Booleans are read as text and normalised, since ``Yes``/``No`` exports
-    would otherwise become NULL; an empty field is missing.
+    An empty field is missing, in quotes or not, and so is a value that its type
+    can't hold. Text keeps its commas, quotes, line breaks and outer white space.
+    Since only reading from the start tells whether a line break stands in quotes, one
+    task reads each file: a large log should come in many files.
     """
-    as_text = StructType(
-        [f if not isinstance(f.dataType, BooleanType) else f.__class__(f.name, StringType(), True) for f in schema.fields]
-    )
-    header = spark.read.option("header", True).csv(path).columns
-    missing = [c for c in schema.fieldNames() if c not in header]
+    # The header alone: without a schema Spark would look for types, and a file's first line has the names.
+    columns = spark.read.options(**CSV_FORMAT).csv(path).columns
+    missing = [c for c in schema.fieldNames() if c not in columns]
     if missing:
         raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("emptyValue", None)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(as_text)
-        .csv(path)
-    )
-    return df.select(
-        [
-            truthy(F.col(f.name)).alias(f.name) if isinstance(f.dataType, BooleanType) else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    as_text = StructType([StructField(c, StringType()) for c in columns])
+    table = spark.read.options(**CSV_FORMAT).option("enforceSchema", False).schema(as_text).csv(path)
+    return table.select([_from_text(f.name, f.dataType) for f in schema.fields])
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

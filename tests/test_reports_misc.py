@@ -53,7 +53,7 @@ def test_approx_cleaning_differs_only_in_repaired_fees(spark, data_root):
 def test_empty_input(spark):
     v = cleaning.clean_visits(spark.createDataFrame([], schemas.VISITS_RAW))
     s = reports.executive_summary(v).first()
-    assert s.total_appointments == 0 and s.total_revenue is None and s.most_active_department is None
+    assert s.total_appointments == 0 and s.total_revenue == 0 and s.most_active_department is None
     assert dashboard.yoy_kpis(v).count() == 0
     profile = bi.dataset_profile(v).collect()
     assert len(profile) == 24 and {r.row_count for r in profile} == {0}
