@@ -1,5 +1,9 @@
 """Measures defined once and shared by analyses, reports and dashboards.
 
+The same reports run over bookings and over stored totals of bookings (see
+``plans.cube``), where a row stands for many. Inside :func:`over_totals` counts
+and means are therefore made from the stored counts; sums are the same in both.
+
 A booking count has two meanings in this domain: ``booked`` counts rows
 with a patient id (the SQL analyses' ``COUNT(patient_id)``), ``rows``
 counts every row. Both are kept, and each job names the one it uses.
@@ -7,20 +11,51 @@ counts every row. Both are kept, and each job names the one it uses.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# For each column with a mean, the stored number of its values.
+VALUE_COUNTS = {"satisfaction_score": "score_count", "wait_time_days": "wait_count", "session_fee": "fee_count"}
+
+_totals: ContextVar[bool] = ContextVar("totals", default=False)
+
+
+@contextmanager
+def over_totals() -> Iterator[None]:
+    """Reports built inside read totals instead of single bookings."""
+    token = _totals.set(True)
+    try:
+        yield
+    finally:
+        _totals.reset(token)
+
+
 def rows() -> Column:
-    return F.count(F.lit(1))
+    return _counted("bookings") if _totals.get() else F.count(F.lit(1))
 
 
 def booked() -> Column:
-    return F.count("patient_id")
+    return _counted("appointments") if _totals.get() else F.count("patient_id")
 
 
 def attended() -> Column:
-    return F.count_if(F.col("attended"))
+    return _counted("attended") if _totals.get() else F.count_if(F.col("attended"))
+
+
+def _counted(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+
+def mean(column: str) -> Column:
+    """Mean of the non-null values; NULL without any."""
+    if _totals.get():
+        return F.try_divide(F.sum(column).cast("double"), F.sum(VALUE_COUNTS[column]))
+    return F.avg(column)
 
 
 def sum0(col) -> Column:

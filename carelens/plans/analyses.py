@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import crisis_exact, pct, ratio, round2
-from carelens.operators.measures import attended, booked, rows
+from carelens.operators.measures import attended, booked, mean, rows
 
 DEFAULT_YEAR = 2024
 MIN_SESSIONS = 50
@@ -49,7 +49,7 @@ def top_therapists(v: DataFrame, min_sessions: int = MIN_SESSIONS, k: int = TOP_
     return (
         v.where(F.col("attended"))
         .groupBy(F.col("therapist_name").alias("Therapist"), F.col("department").alias("Department"))
-        .agg(round2(F.avg("satisfaction_score")).alias("Avg_Satisfaction"), booked().alias("Total_Sessions"))
+        .agg(round2(mean("satisfaction_score")).alias("Avg_Satisfaction"), booked().alias("Total_Sessions"))
         .where(F.col("Total_Sessions") >= min_sessions)
         .orderBy(
             F.desc_nulls_last("Avg_Satisfaction"),
@@ -124,7 +124,7 @@ def weekend_vs_weekday(v: DataFrame) -> DataFrame:
         v.groupBy(F.when(F.col("is_weekend"), F.lit("Weekend")).otherwise(F.lit("Weekday")).alias("Day_Type"))
         .agg(
             booked().alias("Total_Appointments"),
-            round2(F.avg("session_fee")).alias("Avg_Session_Fee"),
+            round2(mean("session_fee")).alias("Avg_Session_Fee"),
             F.sum("revenue").alias("Total_Revenue"),
             attended().alias("_attended"),
         )

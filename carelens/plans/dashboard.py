@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import band_dashboard, crisis_keyword, label_bool, pct, ratio
-from carelens.operators.measures import attended, booked, rows, sum0, with_share
+from carelens.operators.measures import attended, booked, mean, rows, sum0, with_share
 from carelens.session import checkpointed
 
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -98,8 +98,8 @@ def yoy_kpis(v: DataFrame) -> DataFrame:
         rows().alias("appointments"),
         sum0("revenue").alias("revenue"),
         pct(attended(), rows()).alias("attendance_pct"),
-        F.avg("satisfaction_score").alias("avg_satisfaction"),
-        F.avg("wait_time_days").alias("avg_wait"),
+        mean("satisfaction_score").alias("avg_satisfaction"),
+        mean("wait_time_days").alias("avg_wait"),
     )
     latest = F.max("year").over(Window.partitionBy())
     tagged = per_year.withColumn("_latest", latest).where(
@@ -178,7 +178,7 @@ def satisfaction_gauge(v: DataFrame) -> DataFrame:
     zone = F.when((avg >= 0) & (avg < 3), "red").when((avg >= 3) & (avg < 4), "yellow").when(
         (avg >= 4) & (avg <= 5), "green"
     )
-    return v.agg(F.avg("satisfaction_score").alias("avg_score")).withColumn("zone", zone)
+    return v.agg(mean("satisfaction_score").alias("avg_score")).withColumn("zone", zone)
 
 
 def weekday_month_heatmap(v: DataFrame) -> DataFrame:
@@ -214,7 +214,7 @@ def department_satisfaction(v: DataFrame) -> DataFrame:
     return (
         v.where(F.col("department").isNotNull())
         .groupBy("department")
-        .agg(booked().alias("appointments"), F.avg("satisfaction_score").alias("avg_satisfaction"))
+        .agg(booked().alias("appointments"), mean("satisfaction_score").alias("avg_satisfaction"))
         .orderBy("department")
     )
 
@@ -253,7 +253,7 @@ def therapist_performance(v: DataFrame) -> DataFrame:
         .agg(
             booked().alias("Total_Sessions"),
             pct(attended(), rows()).alias("Att_Rate"),
-            F.avg("satisfaction_score").alias("Avg_Sat"),
+            mean("satisfaction_score").alias("Avg_Sat"),
             sum0("revenue").alias("Rev_Gen"),
             F.count_if(crisis_keyword()).alias("Crisis_Sess"),
         )
@@ -391,7 +391,7 @@ def financial_kpis(v: DataFrame) -> DataFrame:
         sum0("revenue").alias("total_revenue"),
         sum0(F.when(status.isin("Pending", "Waived"), F.col("session_fee"))).alias("leakage"),
         f["billed"].alias("total_billed"),
-        F.avg("session_fee").alias("avg_fee"),
+        mean("session_fee").alias("avg_fee"),
     )
     collection = F.when(F.col("total_billed") > 0, pct("total_revenue", "total_billed")).otherwise(F.lit(0.0))
     return out.select("total_revenue", "leakage", "total_billed", collection.alias("collection_pct"), "avg_fee")
@@ -555,7 +555,11 @@ PAGES = {
 }
 
 
+def dataset(v: DataFrame, name: str) -> DataFrame:
+    """One dataset of a page by its name."""
+    return globals()[name](v)
+
+
 def page_datasets(v: DataFrame, page: str) -> dict[str, DataFrame]:
     """Every dataset of one dashboard page over (already filtered) bookings."""
-    funcs = globals()
-    return {name: funcs[name](v) for name in PAGES[page]}
+    return {name: dataset(v, name) for name in PAGES[page]}

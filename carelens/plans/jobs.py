@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens import schemas
 from carelens.operators import cleaning
 from carelens.operators.master import build_master as _build_master
-from carelens.plans import analyses, approx, bi, dashboard, loading, pipeline, release, reports, star
+from carelens.plans import analyses, approx, bi, cube, dashboard, loading, pipeline, release, reports, star
 from carelens.session import checkpointed, work_dir
 from carelens.sources import TableStore, read_star, read_table, read_visits_raw
 
@@ -154,6 +154,13 @@ def dashboard_page_bundle(
     return pipeline.page_bundle(checkpointed(selected, "dashboard_page_bundle"), page)
 
 
+def report_cube(spark, data_dir, cleaned: str | None = None, out_dir: str | None = None):
+    """Store additive totals of the whole log, replacing earlier ones, and return them."""
+    store = TableStore(spark, out_dir or work_dir(spark, "report_cube"))
+    store.replace(totals=cube.booking_totals(visits(spark, data_dir, cleaned)))
+    return store.read("totals").select(*cube.KEYS, *cube.TOTALS)
+
+
 # --- BI views ------------------------------------------------------------------------
 
 def over_extract(view: Callable[[DataFrame], DataFrame]) -> Callable[..., DataFrame]:

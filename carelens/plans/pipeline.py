@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelens import schemas
 from carelens.operators import cleaning
 from carelens.operators.master import build_master
-from carelens.plans import analyses, bi, dashboard, reports, star
+from carelens.plans import analyses, bi, cube, dashboard, reports, star
 from carelens.session import checkpointed, work_dir
 from carelens.sources import TableStore, read_csv_table, read_star, read_visits_raw, write_csv, write_parquet
 
@@ -122,18 +122,25 @@ def run_clean(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
 def nightly_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One run from the raw log to the cleaned table, BI extract, audit and
     every report table under ``out_dir`` (default: a new folder under the
-    shared checkpoint root). Returns the manifest of what was written."""
+    shared checkpoint root). Returns the manifest of what was written.
+
+    Additive reports are derived from booking totals that one scan of the cleaned
+    table yields; only the others read the table again.
+    """
     out_dir = out_dir or work_dir(spark, "nightly_report_run")
     cleaned = run_clean(spark, data_dir, out_dir)
     outputs = {name: f"{out_dir}/{name}" for name in ("visits", "cleaning_audit", "bi_export")}
-    frames, paths = {}, {}
-    for name, build in NIGHTLY_REPORTS.items():
-        frames[name] = build(cleaned)
-        paths[name] = f"{out_dir}/reports/{name}"
-    for page in dashboard.PAGES:
-        for name, frame in dashboard.page_datasets(cleaned, page).items():
-            frames[name] = frame
-            paths[name] = f"{out_dir}/dashboard/{name}"
+    outputs["booking_totals"] = f"{out_dir}/booking_totals"
+    write_parquet(cube.booking_totals(cleaned), outputs["booking_totals"])
+    totals = spark.read.parquet(outputs["booking_totals"])
+    paths = {name: f"{out_dir}/reports/{name}" for name in NIGHTLY_REPORTS}
+    paths |= {name: f"{out_dir}/dashboard/{name}" for names in dashboard.PAGES.values() for name in names}
+    frames = {
+        name: cube.report_from_totals(name, totals) if name in cube.CUBE_REPORTS
+        else NIGHTLY_REPORTS[name](cleaned) if name in NIGHTLY_REPORTS
+        else dashboard.dataset(cleaned, name)
+        for name in paths
+    }
     write_all(frames, paths)
     outputs.update(paths)
     return _manifest(spark, outputs, {"bi_export": outputs["visits"]})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import band_report, crisis_exact, inr_text, pct, ratio
-from carelens.operators.measures import attended, booked, rows, sum0, top_key, top_value
+from carelens.operators.measures import attended, booked, mean, rows, sum0, top_key, top_value
 from carelens.session import checkpointed
 
 LOW_ATTENDANCE_THRESHOLD = 0.8
@@ -29,8 +29,8 @@ def executive_summary(v: DataFrame) -> DataFrame:
         rows().alias("_rows"),
         F.sum("revenue").alias("_revenue"),
         attended().alias("_attended"),
-        F.avg("satisfaction_score").alias("_sat"),
-        F.avg("wait_time_days").alias("_wait"),
+        mean("satisfaction_score").alias("_sat"),
+        mean("wait_time_days").alias("_wait"),
     )
     overall = F.col("_set") == 3
     total = F.coalesce(F.max(F.when(overall, F.col("_rows"))), F.lit(0)).cast("long")
@@ -96,9 +96,9 @@ def department_analysis(v: DataFrame) -> DataFrame:
             booked().alias("Total_Appointments"),
             attended().alias("Attended"),
             ratio(attended(), rows()).alias("Attendance_Rate"),
-            F.avg("satisfaction_score").alias("Avg_Satisfaction"),
+            mean("satisfaction_score").alias("Avg_Satisfaction"),
             sum0("revenue").alias("Total_Revenue"),
-            F.avg("wait_time_days").alias("Avg_Wait_Time"),
+            mean("wait_time_days").alias("Avg_Wait_Time"),
         )
         .orderBy(F.desc("Total_Appointments"), "Department")
     )
@@ -117,7 +117,7 @@ def therapist_scorecard(v: DataFrame) -> DataFrame:
         .agg(
             booked().alias("Total_Sessions"),
             ratio(attended(), rows()).alias("Attendance_Rate"),
-            F.avg("satisfaction_score").alias("Avg_Satisfaction"),
+            mean("satisfaction_score").alias("Avg_Satisfaction"),
             sum0("revenue").alias("Total_Revenue"),
             F.count_if(crisis_exact()).alias("Crisis_Handled"),
         )
@@ -180,9 +180,9 @@ def business_insights(v: DataFrame) -> DataFrame:
         booked().alias("_booked"),
         F.sum("revenue").alias("_revenue"),
         attended().alias("_attended"),
-        F.avg("satisfaction_score").alias("_sat"),
+        mean("satisfaction_score").alias("_sat"),
         F.avg(F.when(F.col("attended"), F.col("satisfaction_score"))).alias("_att_sat"),
-        F.avg("wait_time_days").alias("_wait"),
+        mean("wait_time_days").alias("_wait"),
     )
     overall = F.col("_set") == 3
     total = F.coalesce(F.max(F.when(overall, F.col("_rows"))), F.lit(0)).cast("long")
@@ -228,7 +228,7 @@ def therapist_monthly_trend(v: DataFrame) -> DataFrame:
         .agg(
             rows().alias("appointments"),
             ratio(attended(), rows()).alias("attendance_rate"),
-            F.avg("satisfaction_score").alias("avg_satisfaction"),
+            mean("satisfaction_score").alias("avg_satisfaction"),
         )
         .orderBy("therapist_name", "year", "month_num")
     )
