@@ -1,21 +1,24 @@
 """Tables that are replaced as a whole, without a moment in which they are gone.
 
-A store is a folder. Every run writes its tables into a new version folder and
-then publishes the version by adding one row to the store's log. Readers take
-the version published last. A run that fails half-way leaves no row behind, so
-readers keep the earlier tables; a reader that began before the switch finishes
-on the version it started with.
+A store is a folder. Every run writes new folders and then publishes a version: one
+row in the store's log that names the folder of each table. Readers take the version
+published last. A run that fails half-way leaves no row behind, so readers keep
+the earlier tables; a reader that began before the switch finishes on the version it
+started with. A version may keep tables of the one before, so a large table can be
+stored in parts of which few change.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-_LOG = "number long, folder string, tables array<string>"
+_LOG = "number long, tables map<string,string>"
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -25,25 +28,42 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 
 class Version:
-    """Tables of one run; readers see them once :meth:`publish` was called."""
+    """Tables of one run; others see them once :meth:`publish` was called."""
 
-    def __init__(self, store: TableStore, number: int):
-        self.store, self.number = store, number
+    def __init__(self, store: TableStore, number: int, tables: dict[str, str]):
+        self.store, self.number, self.tables = store, number, tables
         self.folder = f"{number:06d}-{uuid.uuid4().hex}"
-        self.tables: list[str] = []
 
-    def path(self, table: str) -> str:
-        return f"{self.store.path}/{self.folder}/{table}"
+    def _add(self, table: str, folder: str) -> None:
+        self.tables[table] = folder
+        self.store.made.add(folder)
 
     def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write one table and return it as read back."""
-        df.write.partitionBy(*partition_by).parquet(self.path(table))
-        self.tables.append(table)
-        return self.store.spark.read.schema(df.schema).parquet(self.path(table)).select(df.columns)
+        folder = f"{self.folder}/{table}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.store.path}/{folder}")
+        self._add(table, folder)
+        return self.store.spark.read.schema(df.schema).parquet(f"{self.store.path}/{folder}").select(df.columns)
+
+    def write_parts(self, df: DataFrame, column: str, name: Callable[[object], str], files: tuple[str, ...] = ()) -> None:
+        """Write one table for each value of ``column``, in a single job. ``files`` are columns that split each
+        into further folders."""
+        folder = f"{self.folder}/{uuid.uuid4().hex}"
+        df.write.partitionBy(column, *files).parquet(f"{self.store.path}/{folder}")
+        written = self.store.spark.read.schema(df.schema).parquet(f"{self.store.path}/{folder}")
+        for (value,) in written.select(column).distinct().collect():
+            self._add(name(value), f"{folder}/{column}={value}")
+
+    def read(self, tables: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows of some of this version's parts together, published or not. Parts may lie in unlike folders."""
+        paths = [f"{self.store.path}/{self.tables[t]}" for t in tables if t in self.tables]
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def publish(self) -> None:
-        row = [(self.number, self.folder, self.tables)]
-        self.store.spark.createDataFrame(row, _LOG).coalesce(1).write.mode("append").parquet(self.store.log)
+        log = self.store.spark.createDataFrame([(self.number, self.tables)], _LOG)
+        log.coalesce(1).write.mode("append").parquet(self.store.log)
 
 
 class TableStore:
@@ -52,23 +72,24 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.log = f"{self.path}/_versions"
-        self._made: list[Version] = []
+        self.made: set[str] = set()  # folders that this object wrote
 
-    def _published(self) -> DataFrame | None:
+    def _published(self, latest: int) -> list:
+        """The versions published last, newest first."""
         try:
-            return self.spark.read.schema(_LOG).parquet(self.log)
+            return self.spark.read.schema(_LOG).parquet(self.log).orderBy(F.desc("number")).limit(latest).collect()
         except AnalysisException:  # nothing was published yet
-            return None
+            return []
 
-    def _latest(self):
-        log = self._published()
-        return None if log is None else log.orderBy(F.desc("number"), F.desc("folder")).first()
+    def latest(self) -> Version:
+        """The version published last; one without tables if there is none."""
+        for row in self._published(1):
+            return Version(self, row.number, dict(row.tables))
+        return Version(self, 0, {})
 
-    def new_version(self) -> Version:
-        latest = self._latest()
-        version = Version(self, latest.number + 1 if latest else 1)
-        self._made.append(version)
-        return version
+    def new_version(self, keep_tables: bool = False) -> Version:
+        latest = self.latest()
+        return Version(self, latest.number + 1, latest.tables if keep_tables else {})
 
     def replace(self, **tables: DataFrame) -> None:
         """Write tables and publish them together."""
@@ -79,17 +100,18 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """A table of the version published last."""
-        latest = self._latest()
-        if latest is None or table not in latest.tables:
+        folder = self.latest().tables.get(table)
+        if folder is None:
             raise ValueError(f"{self.path} has no published table {table}")
-        return self.spark.read.parquet(f"{self.path}/{latest.folder}/{table}")
+        return self.spark.read.parquet(f"{self.path}/{folder}")
 
-    def remove_replaced(self) -> None:
-        """Delete the versions that this object wrote and that a later one has replaced.
+    def remove_replaced(self, keep: int = 2) -> None:
+        """Delete tables that this object wrote and none of the last ``keep`` versions has.
 
-        Versions of earlier runs stay: another job may still read them.
+        The version before the last stays for readers that still use it, and so do tables
+        that earlier runs wrote.
         """
-        latest = self._latest()
-        for version in [v for v in self._made if latest and v.folder != latest.folder and v.number <= latest.number]:
-            remove_folder(self.spark, f"{self.path}/{version.folder}")
-            self._made.remove(version)
+        needed = {folder for row in self._published(keep) for folder in row.tables.values()}
+        for folder in self.made - needed:
+            remove_folder(self.spark, f"{self.path}/{folder}")
+        self.made &= needed

@@ -5,8 +5,8 @@ received so far, even though three repairs depend on the whole log: the
 per-type median fee, the per-therapist donor name, and repeat removal. Each
 micro-batch therefore
 
-1. lands its raw rows in ``raw/``, partitioned by booking month and batch
-   id (a retried batch overwrites its own partitions);
+1. lands its raw rows, in a part for each booking month and batch (a retried
+   batch replaces its own parts);
 2. advances three small versioned state tables, version = batch id, each
    built from the previous version plus the batch: the fee histogram per
    (type, fee) from which exact medians follow, the donor name per
@@ -15,9 +15,13 @@ micro-batch therefore
 3. finds the months to rewrite: those the batch touched, plus those holding
    negative fees of a type whose median moved or missing names of an id
    whose donor changed;
-4. re-cleans just those months from ``raw/`` with the current medians and
-   donors and overwrites their partitions of ``visits/`` (and, optionally,
-   of the monthly revenue table).
+4. re-cleans just those months from the landed rows with the current medians
+   and donors and replaces their parts of the cleaned table (and, optionally, of
+   the monthly revenue table).
+
+Landed rows and cleaned months are published together, as one version of the
+store: readers see a batch whole or not at all. :meth:`CleanVisitsStream.compact`
+merges the small files that many batches leave behind.
 
 Repeats always share a booking day, so removing them within a month is
 removing them over the whole table. State size follows the number of
@@ -34,12 +38,16 @@ from carelens.functions import parse_mixed_date
 from carelens.operators import cleaning
 from carelens.operators.measures import rows, sum0
 from carelens.operators.small import broadcast_if_small
+from carelens.sources.store import TableStore, Version
 from carelens.streaming.store import overwrite_partitions, read_if_exists
 
 MONTH_KEY = "_month_key"
-BATCH = "_batch"
 UNDATED = 0
 
+# Stored parts are named landed/<month>/<batch> and cleaned/<month>. Rows of merged batches have a number that no batch has.
+LANDED, CLEANED, MERGED = "landed", "cleaned", -1
+ROWS_PER_FILE = 1_000_000
+
 _HIST_DDL = "appointment_type string, session_fee double, n bigint"
 _DONOR_DDL = "therapist_id string, donor_name string"
 _INDEX_DDL = f"{MONTH_KEY} int, appointment_type string, therapist_id string, neg_rows bigint, unnamed_rows bigint"
@@ -62,16 +70,9 @@ class CleanVisitsStream:
         self.source_dir = source_dir
         self.store = store_dir.rstrip("/")
         self.with_monthly = with_monthly
+        self.tables = TableStore(spark, f"{self.store}/tables")
 
     # -- paths -------------------------------------------------------------------
-    @property
-    def raw_path(self) -> str:
-        return f"{self.store}/raw"
-
-    @property
-    def visits_path(self) -> str:
-        return f"{self.store}/visits"
-
     @property
     def monthly_path(self) -> str:
         return f"{self.store}/monthly_revenue"
@@ -96,14 +97,12 @@ class CleanVisitsStream:
         query.awaitTermination()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(schemas.VISITS_RAW.fieldNames())
-        landed = batch.withColumn(MONTH_KEY, month_key(parse_mixed_date())).withColumn(BATCH, F.lit(batch_id))
-        overwrite_partitions(landed, self.raw_path, [MONTH_KEY, BATCH])
-        stored = read_if_exists(self.spark, self.raw_path)
-        if stored is None:
-            # Nothing has landed yet (an empty first batch): no state changes.
-            return
-        fresh = stored.where(F.col(BATCH) == batch_id)
+        version = self.tables.new_version(keep_tables=True)
+        batch = batch.select(schemas.VISITS_RAW.fieldNames()).withColumn(MONTH_KEY, month_key(parse_mixed_date()))
+        for part in self._landed(version, batch=batch_id):  # of a try that was published and then repeated
+            del version.tables[part]
+        version.write_parts(batch, MONTH_KEY, lambda month: f"{LANDED}/{month}/{batch_id}")
+        fresh = self._read_landed(version, batch=batch_id)
 
         old_hist, old_donors, old_index = (self._read_state(k, batch_id - 1) for k in ("hist", "donors", "index"))
         self._write_state("hist", batch_id, self._merge_hist(old_hist, fresh))
@@ -114,17 +113,75 @@ class CleanVisitsStream:
         months = self._months_to_rewrite(fresh, old_hist, hist, old_donors, donors, index)
         if not months:
             return
-        raw = self.spark.read.parquet(self.raw_path).where(F.col(MONTH_KEY).isin(months))
-        cleaned = self._clean(raw.select(*schemas.VISITS_RAW.fieldNames(), MONTH_KEY), hist, donors)
-        overwrite_partitions(cleaned, self.visits_path, [MONTH_KEY])
+        cleaned = self._clean(self._read_landed(version, months=months), hist, donors)
+        names = [f"{CLEANED}/{month}" for month in months]
+        for name in names:  # a month may have no row left
+            version.tables.pop(name, None)
+        version.write_parts(cleaned, MONTH_KEY, lambda month: f"{CLEANED}/{month}")
         if self.with_monthly:
             monthly = (
-                self.spark.read.parquet(self.visits_path)
-                .where(F.col(MONTH_KEY).isin(months) & (F.col(MONTH_KEY) != UNDATED))
-                .groupBy(MONTH_KEY, "year", "month_num")
+                version.read(names, schemas.VISITS)
+                .where(F.col("year").isNotNull())
+                .groupBy("year", "month_num")
                 .agg(rows().alias("appointments"), sum0("revenue").alias("revenue"))
+                .withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month_num"))
             )
             overwrite_partitions(monthly, self.monthly_path, [MONTH_KEY])
+        version.publish()
+
+    # -- stored parts --------------------------------------------------------------
+    @staticmethod
+    def _landed(version: Version, batch: int | None = None, months: list[int] | None = None) -> list[str]:
+        """Names of the landed parts, of one batch or of some months."""
+        named = [(name, name.split("/")) for name in version.tables if name.startswith(f"{LANDED}/")]
+        return [
+            name for name, (_, month, of_batch) in named
+            if (batch is None or of_batch == str(batch)) and (months is None or int(month) in months)
+        ]
+
+    def _read_landed(self, version: Version, batch: int | None = None, months: list[int] | None = None) -> DataFrame:
+        landed = version.read(self._landed(version, batch, months), schemas.VISITS_RAW)
+        return landed.withColumn(MONTH_KEY, month_key(parse_mixed_date()))
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Merge the files of each month into as few as ``rows_per_file`` allows, without changing a row.
+
+        Merged files are published as one version, so a failure leaves the earlier
+        files in place and running readers finish on them. The last batch's landed rows
+        stay apart: it is the only one that the stream may try again.
+        """
+        version = self.tables.new_version(keep_tables=True)
+        landed = self._landed(version)
+        last = max((int(name.split("/")[2]) for name in landed), default=0)
+        earlier = [name for name in landed if int(name.split("/")[2]) != last]
+        cleaned = [name for name in version.tables if name.startswith(f"{CLEANED}/")]
+        merged = [
+            (earlier, schemas.VISITS_RAW, month_key(parse_mixed_date()), lambda month: f"{LANDED}/{month}/{MERGED}"),
+            (cleaned, schemas.VISITS, month_key(F.col("appointment_date")), lambda month: f"{CLEANED}/{month}"),
+        ]
+        for names, schema, month, name in merged:
+            rows_read = version.read(names, schema).withColumn(MONTH_KEY, month)
+            for old in names:
+                del version.tables[old]
+            version.write_parts(self._in_few_files(rows_read, rows_per_file), MONTH_KEY, name, files=("_file",))
+        version.publish()
+        self.tables.remove_replaced()
+
+    def _in_few_files(self, df: DataFrame, rows_per_file: int) -> DataFrame:
+        """``df`` dealt out so that each month's rows come to few tasks, one for every file."""
+        # One entry per month: small enough to stand in the plan.
+        files = {month: -(-n // rows_per_file) for month, n in df.groupBy(MONTH_KEY).count().collect()}
+        if not files:
+            return df.withColumn("_file", F.lit(0))
+        count = F.create_map(*[F.lit(x) for pair in files.items() for x in pair])[F.col(MONTH_KEY)]
+        file = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count).cast("int")
+        return df.withColumn("_file", file).repartition(MONTH_KEY, "_file")
+
+    def files_per_month(self) -> DataFrame:
+        """Bookings and data files of every month of the cleaned table."""
+        return self.visits().groupBy("year", "month_num").agg(
+            rows().alias("bookings"), F.count_distinct("_metadata.file_path").alias("files")
+        )
 
     # -- state -------------------------------------------------------------------
     def _read_state(self, kind: str, version: int) -> DataFrame:
@@ -201,7 +258,8 @@ class CleanVisitsStream:
     # -- results -------------------------------------------------------------------
     def visits(self) -> DataFrame:
         """The current cleaned table, in the batch job's column order."""
-        return self.spark.read.parquet(self.visits_path).select(schemas.VISITS.fieldNames())
+        latest = self.tables.latest()
+        return latest.read([name for name in latest.tables if name.startswith(f"{CLEANED}/")], schemas.VISITS)
 
     def monthly_revenue(self) -> DataFrame:
         """Current bookings and revenue per dated month."""

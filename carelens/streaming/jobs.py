@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.session import work_dir
 from carelens.sources import read_table
 from carelens.streaming.billing_stream import BillingByMonthStream
-from carelens.streaming.clean_stream import CleanVisitsStream
+from carelens.streaming.clean_stream import ROWS_PER_FILE, CleanVisitsStream
 from carelens.streaming.master_upsert import MasterUpsert
 
 
@@ -27,6 +27,14 @@ def stream_clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.visits()
 
 
+def compact_visits_store(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Keep the cleaned table from the files of the raw log, then merge its small files; files per month."""
+    job = CleanVisitsStream(spark, _files(data_dir, "visits_raw"), work_dir(spark, "compact_visits_store"))
+    job.run()
+    job.compact(rows_per_file)
+    return job.files_per_month()
+
+
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and collected revenue per month, kept from the files of the raw log."""
     store = work_dir(spark, "stream_monthly_revenue")

@@ -93,14 +93,24 @@ def test_a_failed_run_leaves_the_earlier_tables(spark, scratch):
     assert (reader.count(), store.read("numbers").count()) == (3, 7)
 
 
-def test_only_own_replaced_versions_are_removed(spark, scratch):
+def test_only_own_replaced_tables_are_removed(spark, scratch):
     TableStore(spark, scratch).replace(numbers=spark.range(1))
     earlier = TableStore(spark, scratch).read("numbers")
-    store = TableStore(spark, scratch)
-    store.replace(numbers=spark.range(2))
-    own = store.read("numbers")
-    store.replace(numbers=spark.range(3))
+    store, readers = TableStore(spark, scratch), []
+    for rows in (2, 3, 4):
+        store.replace(numbers=spark.range(rows))
+        readers.append(store.read("numbers"))
     store.remove_replaced()
-    assert earlier.count() == 1 and store.read("numbers").count() == 3
+    assert (earlier.count(), readers[1].count(), readers[2].count()) == (1, 3, 4)
     with pytest.raises(Exception, match="(?i)not exist|not found"):
-        own.count()
+        readers[0].count()
+
+
+def test_parts_that_are_not_rewritten_stay(spark, scratch):
+    store, rows = TableStore(spark, scratch), spark.range(6).select("id", (F.col("id") % 3).alias("part"))
+    for frame in (rows, rows.where("part = 1").withColumn("id", F.lit(9).cast("long"))):
+        version = store.new_version(keep_tables=True)
+        version.write_parts(frame, "part", lambda part: f"p{part}")
+        version.publish()
+    latest = store.latest()
+    assert sorted(r.id for r in latest.read(["p0", "p1", "p2"], rows.select("id").schema).collect()) == [0, 2, 3, 5, 9, 9]

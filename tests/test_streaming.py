@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators import cleaning
@@ -135,3 +136,44 @@ def test_master_upsert_retries_invoices_after_their_appointments_arrived(spark,
     job.merge_batch(0, None, t["billing"])
     expected = build_master(t["appointments"], t["patients"], t["clinicians"], t["billing"])
     assert not diff_rows(_rows(job.master()), _rows(expected))
+
+
+def test_compaction_merges_files_and_keeps_every_row(spark, small_dir, scratch):
+    raw = read_visits_raw(spark, small_dir).where("appointment_date LIKE '2024-01%' OR appointment_date LIKE '2024-02%' OR appointment_date IS NULL")
+    first, second = raw.randomSplit([0.7, 0.3], seed=7)
+    job = CleanVisitsStream(spark, f"{scratch}/landing", f"{scratch}/store")
+    for n, part in enumerate(first.randomSplit([1.0] * 3, seed=1)):
+        job.process_batch(part.repartition(4), n)
+    reader, before = job.visits(), _rows(job.visits())
+    job.compact(rows_per_file=100)
+    assert reader.count() == len(before)  # a reader that began before the switch
+    for _ in range(2):  # once more changes nothing
+        assert not diff_rows(_rows(job.visits()), before)
+        assert all(r.files <= -(-r.bookings // 100) for r in job.files_per_month().collect())
+        job.compact(rows_per_file=100)
+    assert max(r.files for r in job.files_per_month().collect()) > 1
+
+    # The last batch may be repeated after the merge, and later ones are taken in as usual.
+    job.process_batch(first.randomSplit([1.0] * 3, seed=1)[2].repartition(2), 2)
+    assert not diff_rows(_rows(job.visits()), before)
+    job.process_batch(second, 3)
+    job.compact()
+    assert not diff_rows(_rows(job.visits()), _rows(cleaning.clean_visits(raw)))
+    assert {r.files for r in job.files_per_month().collect()} == {1}
+
+
+def test_a_failed_merge_leaves_the_table(spark, scratch, monkeypatch):
+    job = CleanVisitsStream(spark, f"{scratch}/landing", f"{scratch}/store")
+    job.process_batch(raw_frame(spark), 0)
+    before = _rows(job.visits())
+
+    def fail(self, df, rows_per_file):
+        return df.withColumn("_file", F.raise_error(F.lit("half-way")).cast("int"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CleanVisitsStream, "_in_few_files", fail)
+        with pytest.raises(Exception, match="half-way"):
+            job.compact()
+    assert not diff_rows(_rows(job.visits()), before)
+    job.compact()
+    assert not diff_rows(_rows(job.visits()), before)
