@@ -13,9 +13,11 @@ name. Forms and names can mislead, so a block that holds the article stays in.
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -58,6 +60,7 @@ ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "tbody": {"thead", "tbody", "tr", "td", "th"}, "tfoot": {"tbody", "tr", "td", "th"},
 }
+MAY_END = set().union(*ENDS.values())
 # A search for an open element to end stops here.
 FENCES = {"table", "ul", "ol", "dl", "body", "html"}
 
@@ -90,6 +93,19 @@ class Block:
     link_tags: int = 0
     unlinked: int = 0  # characters outside links that may be an article's
     holds: frozenset = frozenset()  # which of article, main and h1 are in it
+    depth: int = 0
+    in_article: bool = False
+    # The innermost open element of each kind whose end tag may be left out, up to the nearest fence.
+    unended: dict[str, Block] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        """What surrounds a block is passed down, so that nothing has to look for it level by level."""
+        self.in_article = self.tag in ("article", "main")
+        if self.parent is not None:
+            self.depth, self.in_article = self.parent.depth + 1, self.in_article or self.parent.in_article
+            self.unended = {} if self.tag in FENCES else self.parent.unended
+        if self.tag in MAY_END:
+            self.unended = {**self.unended, self.tag: self}
 
     def blocks(self) -> list[Block]:
         return [part for part in self.parts if isinstance(part, Block) and not part.apart]
@@ -127,6 +143,15 @@ def parse(page: str) -> Block:
     """The page's tree of blocks; missing, misplaced and cut-off tags are tolerated."""
     root = here = Block("html")
     links, at, lower = 0, 0, None
+    opened: Counter[str] = Counter()  # open elements by tag: most stray end tags need no search
+
+    def leave(block: Block) -> Block:
+        """End ``block`` and all that is open in it."""
+        inner = here
+        while inner is not block.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
 
     def write(text: str) -> None:
         if text:
@@ -161,30 +186,30 @@ def parse(page: str) -> Block:
             if tag == "br":
                 here.parts.append(" ")
         elif closing:
-            block = here
-            while block is not None and block.tag != tag:
-                block = block.parent
-            if block is not None and block.parent is not None:
-                here, links = block.parent, 0
+            if opened[tag]:
+                block = here
+                while block.tag != tag:
+                    block = block.parent
+                here, links = leave(block), 0
         elif tag not in ("html", "body"):
             ends = ENDS.get(tag, ())
-            block = here
-            while ends and block.tag not in FENCES and block.tag not in ends and block.parent is not None:
-                block = block.parent
-            if block.tag in ends:
-                here = block.parent
+            unended = [here.unended[end] for end in ends if end in here.unended]
+            if unended:
+                here = leave(max(unended, key=lambda block: block.depth))
                 while here.tag in ends:
-                    here = here.parent
+                    here = leave(here)
             while here.tag == "p" or here.tag in HEADINGS and tag in HEADINGS:  # a paragraph ends where a block begins
-                here = here.parent
+                here = leave(here)
             links = 0
             # A site's header stands outside its article.
-            apart = LIKELY if tag in APART or tag == "header" and not _within(here, ("article", "main")) else 0
+            apart = LIKELY if tag in APART or tag == "header" and not here.in_article else 0
             apart = SURELY if tag in CONTROLS else MAYBE if tag in ("form", "fieldset") else apart
             marked, names = _marked(tag, found[3])
             block = Block(tag, here, max(apart, marked), names)
             here.parts.append(block)
-            here = here if tag in VOID else block
+            if tag not in VOID:
+                here = block
+                opened[tag] += 1
 
 
 def _within(block: Block | None, tags: tuple) -> Block | None:
@@ -205,7 +230,7 @@ def _keep_article(root: Block) -> None:
     every, open_ = [], [root]
     while open_:
         every.append(open_.pop())
-        open_ += [part for part in every[-1].parts if isinstance(part, Block)]
+        open_ += [part for part in every[-1].parts if isinstance(part, Block)][::-1]
     if not any(block.apart for block in every):
         return
     for block in reversed(every):
@@ -213,29 +238,65 @@ def _keep_article(root: Block) -> None:
         if block.apart != SURELY and block.parent is not None:
             block.parent.unlinked += block.unlinked
             block.parent.holds |= block.holds | {block.tag} & {"article", "main", "h1"}
-    while True:
-        seen = _in_order(root)
-        inside: set[int] = set()
-        for block in seen:
+    number = {id(block): n for n, block in enumerate(every)}
+    named: dict[str, list[Block]] = {}
+    for block in every:
+        if block.apart == MAYBE and block.names:
+            named.setdefault(block.names, []).append(block)
+
+    seen: set[int] = set()
+    inside: set[int] = set()  # of those in sight, what an article holds
+    text = Counter()  # unlinked characters in sight, whether inside or not
+    waiting, refused = [], []  # blocks apart whose parent is in sight, longest first
+
+    def show(top: Block) -> None:
+        open_ = [top]
+        while open_:
+            block = open_.pop()
+            if id(block) in seen:
+                continue
+            seen.add(id(block))
             if block.tag in ("article", "main") and block.unlinked or id(block.parent) in inside:
                 inside.add(id(block))
-        rest = sum(block.chars - block.link_chars for block in seen if not inside or id(block) in inside)
-        found = None
-        for block in seen:
-            for part in block.parts:
-                if isinstance(part, Block) and part.apart in (MAYBE, LIKELY) and (found is None or part.unlinked > found.unlinked):
-                    sure = part.apart == MAYBE or part.holds and not inside
-                    asked = not inside or id(block) in inside or part.holds - {"h1"}
-                    if asked and part.unlinked > (rest if sure else max(LEAST_CHARS, LEAST_TIMES * rest)):
-                        found = part
-        if found is None:
-            return
-        for block in every:  # names that the article bears say nothing about others on its page
-            if found.names and block.names == found.names and block.apart == found.apart == MAYBE:
-                block.apart = 0
-        while found is not None:  # with it, what it merely wraps
-            found.apart, whole = 0, found.unlinked
-            found = next((part for part in found.parts if isinstance(part, Block) and part.apart <= MAYBE and part.unlinked == whole), None)
+            text[id(block) in inside] += block.chars - block.link_chars
+            for n, part in enumerate(block.parts):
+                if isinstance(part, Block):
+                    if not part.apart:
+                        open_.append(part)
+                    elif part.apart != SURELY:
+                        heapq.heappush(waiting, (-part.unlinked, number[id(block)], n, part))
+
+    def is_article(part: Block) -> bool:
+        rest = text[True] if inside else text[False]
+        sure = part.apart == MAYBE or part.holds and not inside
+        asked = not inside or id(part.parent) in inside or part.holds - {"h1"}
+        return bool(asked) and part.unlinked > (rest if sure else max(LEAST_CHARS, LEAST_TIMES * rest))
+
+    show(root)
+    while waiting:
+        entry = heapq.heappop(waiting)
+        found = entry[-1]
+        if id(found) in seen:
+            continue
+        if not is_article(found):
+            refused.append(entry)  # for good, as more text only comes in sight, unless an article does
+            continue
+        # Names that the article bears say nothing about others on its page.
+        shown = named.pop(found.names, [found]) if found.apart == MAYBE else [found]
+        for block in shown:
+            block.apart = 0
+        part, whole = found, found.unlinked
+        while part is not None:  # with it, what it merely wraps
+            part.apart = 0
+            part = next((p for p in part.parts if isinstance(p, Block) and p.apart <= MAYBE and p.unlinked == whole), None)
+        searched = bool(inside)
+        for block in shown:
+            if id(block.parent) in seen:
+                show(block)
+        if inside and not searched:
+            for entry in refused:
+                heapq.heappush(waiting, entry)
+            refused = []
 
 
 def _in_order(root: Block) -> list[Block]:

@@ -114,7 +114,9 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
 
 def read_document(spark: SparkSession, path: str, key) -> np.ndarray | None:
     """Ids of one document: reads its block alone, and of that only its own ids."""
-    found = spark.read.parquet(path).where((F.col("first_key") <= key) & (F.col("last_key") >= key) & F.array_contains("keys", key))
+    # A block that begins with NULL keys has no first one to go by.
+    begins = F.col("first_key").isNull() | (F.col("first_key") <= key)
+    found = spark.read.parquet(path).where(begins & (F.col("last_key") >= key) & F.array_contains("keys", key))
     row = found.first()
     if row is None:
         return None

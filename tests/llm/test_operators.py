@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -110,6 +111,11 @@ def test_token_store_round_trip(spark, docs, empty, scratch):
         assert np.frombuffer(found[n]["ids"], "<u4").tolist() == ids
         start += len(ids)
     assert token_store.read_document(spark, f"{scratch}/tokens", 10).tolist() == expected_ids(2)[10]
+    rows = spark.createDataFrame([(None, "a b"), (1, "one"), (2, "two words")], "doc_id long, text string").coalesce(1)
+    token_store.write_tokens(rows, f"{scratch}/nulls", read_tokenizer(), 2)
+    encode = Tokenizer.from_str(read_tokenizer()).encode
+    assert token_store.read_document(spark, f"{scratch}/nulls", 2).tolist() == [*encode("two words", add_special_tokens=False).ids, 2]
+    assert token_store.read_document(spark, f"{scratch}/nulls", 3) is None
     token_store.write_tokens(empty, f"{scratch}/none", read_tokenizer(), 2)
     assert token_store.read_tokens(spark, f"{scratch}/none").count() == 0
 
@@ -348,6 +354,16 @@ def test_longer_surroundings_do_not_replace_a_short_article():
         )
 
 
+@pytest.mark.parametrize("page", [
+    "<div>" * 20_000 + "text " * 50 + "</section>" * 20_000, "<header>" * 20_000 + "x", "<li><ul>" + "<div>" * 20_000 + "<li></li>" * 20_000,
+    "<nav>" * 5_000 + "<p>a few words" * 5_000, "<div class=ad>text" * 20_000,
+], ids=["stray", "header", "list", "nav", "marked"])
+def test_badly_nested_pages_take_no_longer_than_others(page):
+    start = time.process_time()
+    html.main_text(page)
+    assert time.process_time() - start < 8  # it grew with the square of the depth, to minutes
+
+
 def test_text_beside_the_densest_block_stays():
     five = "".join(f"<p>{'Some words of the article. ' * 9}{n}</p>" for n in range(5))
     page = "<body><a href=/>Home</a> &gt; <a href=/n>News</a><hr>Lead <b>sentence</b>.<div>{}</div>Last <a href=x>one</a>, a sentence.</body>"
