@@ -555,6 +555,45 @@ PAGES = {
 }
 
 
+# Columns that tell a dataset's rows apart.
+DATASET_KEYS = {
+    "yoy_kpis": ["metric"],
+    "monthly_trend": ["year", "month_num"],
+    "attendance_breakdown": ["attended"],
+    "type_breakdown": ["appointment_type"],
+    "referral_counts": ["referral_source"],
+    "satisfaction_gauge": [],
+    "weekday_month_heatmap": ["weekday"],
+    "department_satisfaction": ["department"],
+    "department_revenue_tree": ["node"],
+    "therapist_performance": ["therapist_name"],
+    "workload_trendline": ["Performance_Band"],
+    "top_crisis_therapists": ["therapist_name"],
+    "age_distribution": ["age_group"],
+    "gender_distribution": ["patient_gender"],
+    "city_revenue_per_visit": ["city"],
+    "department_city_drilldown": ["level", "department", "city"],
+    "referral_attendance": ["referral_source", "status"],
+    "age_by_type": ["age_group", "appointment_type"],
+    "financial_kpis": [],
+    "revenue_waterfall": ["step"],
+    "monthly_fees_by_status": ["month_num", "payment_status"],
+    "payment_distribution": ["payment_status"],
+    "leakage_by_department": ["department"],
+    "weekly_revenue": ["year", "week"],
+    "financial_table": ["department"],
+}
+
+
+def as_measures(frame: DataFrame, name: str) -> DataFrame:
+    """A dataset with one row per number in it: dataset, row_key, measure and value."""
+    keys = DATASET_KEYS[name]
+    key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    numbers = [c for c, kind in frame.dtypes if c not in keys and kind in ("int", "bigint", "double")]
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+    return frame.select(F.lit(name).alias("dataset"), key.alias("row_key"), F.inline(values))
+
+
 def dataset(v: DataFrame, name: str) -> DataFrame:
     """One dataset of a page by its name."""
     return globals()[name](v)

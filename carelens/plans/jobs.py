@@ -154,6 +154,15 @@ def dashboard_page_bundle(
     return pipeline.page_bundle(checkpointed(selected, "dashboard_page_bundle"), page)
 
 
+def filtered_dashboard(
+    spark, data_dir, years=SAVED_YEARS, cities=SAVED_CITIES, departments=SAVED_DEPARTMENTS, cleaned: str | None = None,
+    out_dir: str | None = None,
+):
+    """Write the datasets of all pages under one selection; return their numbers."""
+    selected = dashboard.apply_filters(visits(spark, data_dir, cleaned), years, cities, departments)
+    return pipeline.filtered_dashboard(selected, TableStore(spark, out_dir or work_dir(spark, "filtered_dashboard")))
+
+
 def report_cube(spark, data_dir, cleaned: str | None = None, out_dir: str | None = None):
     """Store additive totals of the whole log, replacing earlier ones, and return them."""
     store = TableStore(spark, out_dir or work_dir(spark, "report_cube"))

@@ -233,6 +233,25 @@ def star_workbook(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _manifest(spark, outputs)
 
 
+def filtered_dashboard(selected: DataFrame, store: TableStore) -> DataFrame:
+    """Rebuild the datasets of all dashboard pages over the selected bookings.
+
+    The selection is stored once, and additive datasets come from its totals. Each
+    dataset becomes a table of ``store``, replacing that of the selection before.
+    Returns every number of every dataset; none for a selection without bookings.
+    """
+    spark, version = store.spark, store.new_version()
+    selected = checkpointed(selected, "filtered_dashboard")
+    totals = checkpointed(cube.booking_totals(selected), "filtered_dashboard")
+    names = [name for page in dashboard.PAGES.values() for name in page]
+    frames = [cube.report_from_totals(n, totals) if n in cube.CUBE_REPORTS else dashboard.dataset(selected, n) for n in names]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        written = dict(zip(names, pool.map(version.write, names, frames)))
+    version.publish()
+    found = reduce(DataFrame.unionByName, [dashboard.as_measures(frame, name) for name, frame in written.items()])
+    return found if selected.head(1) else spark.createDataFrame([], found.schema)
+
+
 def page_bundle(v: DataFrame, page: str) -> DataFrame:
     """All datasets of one dashboard page as (dataset, row) rows, each row its JSON text.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelens import schemas
 from carelens.plans import dashboard, jobs, pipeline
-from carelens.sources import read_csv_table
+from carelens.sources import TableStore, read_csv_table
 from tests.compare import diff_rows
 
 
@@ -64,3 +65,21 @@ def test_rerun_replaces_the_whole_cleaned_table(spark, small_dir, scratch):
     write_parquet(apply_filters(cleaned, years=[2024]), f"{scratch}/v", partition_by=["year"])
     years = {r.year for r in spark.read.parquet(f"{scratch}/v").select("year").distinct().collect()}
     assert years == {2024}
+
+
+def test_all_pages_under_one_selection(spark, small_dir, scratch):
+    selection = {"years": [2024], "cities": ["Varunapur"]}
+    found = jobs.filtered_dashboard(spark, small_dir, **selection, out_dir=scratch).collect()
+    numbers = {(r.dataset, r.row_key, r.measure): r.value for r in found}
+    assert len(numbers) == len(found)
+    assert {r.dataset for r in found} == {name for names in dashboard.PAGES.values() for name in names}
+    stored = TableStore(spark, scratch)
+    for name in ("therapist_performance", "financial_table", "weekly_revenue", "department_city_drilldown"):
+        expected = getattr(jobs, name)(spark, small_dir, **selection)
+        assert not diff_rows(_rows(stored.read(name)), _rows(expected)), name
+        for row in expected.collect():
+            key = "|".join("" if row[k] is None else str(row[k]) for k in dashboard.DATASET_KEYS[name])
+            for column, kind in expected.dtypes:
+                if kind in ("bigint", "double"):
+                    assert numbers[name, key, column] == pytest.approx(row[column]), (name, key, column)
+    assert jobs.filtered_dashboard(spark, small_dir, cities=["None such"], out_dir=scratch).count() == 0
