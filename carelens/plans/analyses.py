@@ -216,6 +216,51 @@ def patient_cohort_retention(v: DataFrame, days: int = RETURN_WINDOW_DAYS) -> Da
     )
 
 
+def waiting_list(v: DataFrame) -> DataFrame:
+    """Bookings requested, due and still waiting, per department and day.
+
+    Every booking is a request, its wait before the appointment, and an appointment.
+    They are added up per day first, so the running total goes over days.
+    """
+    day = F.col("appointment_date")
+    events = F.array(
+        F.struct(F.date_sub(day, F.col("wait_time_days")).alias("day"), F.lit(1).alias("requested"), F.lit(0).alias("due")),
+        F.struct(day.alias("day"), F.lit(0).alias("requested"), F.lit(1).alias("due")),
+    )
+    per_day = (
+        v.where(day.isNotNull() & (F.col("wait_time_days") >= 0))
+        .select("department", F.inline(events))
+        .groupBy("department", "day")
+        .agg(F.sum("requested").alias("requested"), F.sum("due").alias("due"))
+    )
+    so_far = Window.partitionBy("department").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.withColumn("waiting", F.sum(F.col("requested") - F.col("due")).over(so_far))
+
+
+def care_pathways(v: DataFrame) -> DataFrame:
+    """Moves of patients from each department of one visit day to each of the next.
+
+    Visits are reduced to one row per patient and day before they are put in order, so
+    an id that very many bookings share has no more rows than there are days.
+    """
+    seen = v.where(F.col("attended") & F.col("patient_id").isNotNull() & F.col("appointment_date").isNotNull() & F.col("department").isNotNull())
+    days = seen.groupBy("patient_id", "appointment_date").agg(F.collect_set("department").alias("departments"))
+    in_order = Window.partitionBy("patient_id").orderBy("appointment_date")
+    moves = days.select(
+        "patient_id", "departments", F.lead("departments").over(in_order).alias("next"),
+        F.datediff(F.lead("appointment_date").over(in_order), "appointment_date").alias("days"),
+    )
+    moves = moves.select("patient_id", "next", "days", F.explode("departments").alias("from_department"))
+    moves = moves.select("patient_id", "days", "from_department", F.explode("next").alias("to_department"))
+    # Moves are added up per patient first, which also tells the patients apart.
+    per_patient = moves.groupBy("from_department", "to_department", "patient_id").agg(rows().alias("moves"), F.sum("days").alias("days"))
+    totals = per_patient.groupBy("from_department", "to_department").agg(
+        F.sum("moves").alias("moves"), rows().alias("patients"), F.sum("days").alias("_days")
+    )
+    whole = F.sum("moves").over(Window.partitionBy("from_department"))
+    return totals.select("from_department", "to_department", "moves", "patients", ratio("_days", "moves").alias("avg_days"), ratio("moves", whole).alias("share"))
+
+
 # Letters with their accents, and digits, of any script.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 

@@ -279,6 +279,17 @@ def revenue_by_insurance(spark, data_dir):
 
 
 patient_cohort_retention = over_visits(analyses.patient_cohort_retention)
+waiting_list = over_visits(analyses.waiting_list)
+care_pathways = over_visits(analyses.care_pathways)
+
+
+def billing_reconciliation(spark, data_dir):
+    return star.billing_reconciliation(read_table(spark, data_dir, "appointments"), read_table(spark, data_dir, "billing"))
+
+
+def patient_overview(spark, data_dir):
+    t = read_star(spark, data_dir)
+    return star.patient_overview(t["patients"], t["appointments"], t["billing"], t["feedback"])
 
 
 def comment_words(spark, data_dir):

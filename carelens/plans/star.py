@@ -188,6 +188,77 @@ def clinician_no_show_rates(clinicians: DataFrame, appointments: DataFrame) -> D
     )
 
 
+# What a session costs before extras and discounts.
+BASE_RATES = {"Therapy": 150, "Diagnosis": 250, "Follow-up": 100, "Consultation": 120}
+
+
+def billing_reconciliation(appointments: DataFrame, billing: DataFrame) -> DataFrame:
+    """Appointments whose invoices don't fit what happened, with the money involved.
+
+    An invoice counts once however often it was posted. Invoices are added up per
+    appointment before the join.
+    """
+    amount = F.coalesce("Final_Amount", F.col("Amount") - F.col("Discount"))
+    billed = billing.dropDuplicates(["InvoiceID"]).groupBy(F.col("AppointmentID").alias("_billed")).agg(
+        rows().alias("invoices"), F.sum(amount).alias("billed_amount")
+    )
+    both = appointments.join(billed, F.col("AppointmentID") == F.col("_billed"), "full")
+    known, held = F.col("AppointmentID").isNotNull(), F.coalesce(F.col("Status") == "Completed", F.lit(False))
+    invoices = F.coalesce("invoices", F.lit(0)).cast("long")
+    issue = (
+        F.when(~known, "unknown_appointment")
+        .when(held & (invoices == 0), "not_billed")
+        .when(held & (invoices > 1), "billed_repeatedly")
+        .when(~held & (invoices > 0), "billed_not_held")
+    )
+    rate = F.try_element_at(F.create_map(*[F.lit(x) for pair in BASE_RATES.items() for x in pair]), F.col("SessionType"))
+    return both.select(
+        F.coalesce("AppointmentID", "_billed").alias("AppointmentID"), issue.alias("issue"), "PatientID", "SessionType",
+        invoices.alias("invoices"), F.coalesce("billed_amount", F.lit(0)).cast("decimal(20,2)").alias("billed_amount"),
+        F.when(held, rate).otherwise(0).cast("decimal(10,2)").alias("expected_amount"),
+    ).where(F.col("issue").isNotNull())
+
+
+def patient_overview(patients: DataFrame, appointments: DataFrame, billing: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Every patient's appointments, main clinician, invoices, debt and survey answers.
+
+    Each table is added up per patient before it is joined, so invoices and answers
+    never multiply appointments, and a patient with very many rows leaves each task as few.
+    """
+    held = F.col("Status") == "Completed"
+    per_clinician = appointments.groupBy("PatientID", "ClinicianID").agg(
+        rows().alias("n"), F.count_if(held).alias("completed"), F.count_if(F.col("Status") == "No-show").alias("no_shows"),
+        F.max(F.when(held, F.col("Date"))).alias("last"),
+    )
+    # Most completed appointments first, then the one seen last, then the smallest id.
+    rank = F.struct(-F.col("completed"), -F.unix_date("last"), "ClinicianID")
+    seen = per_clinician.groupBy("PatientID").agg(
+        F.sum("n").alias("appointments"), F.sum("completed").alias("completed"), F.sum("no_shows").alias("no_shows"),
+        F.max("last").alias("last_visit"),
+        F.min_by("ClinicianID", F.when(F.col("completed") > 0, rank)).alias("main_clinician"),
+    )
+    amount = F.coalesce("Final_Amount", F.lit(0))
+    owed = F.when(F.col("PaymentStatus") == "Pending", amount).otherwise(0)
+    billed = billing.dropDuplicates(["InvoiceID"]).groupBy("PatientID").agg(
+        rows().alias("invoices"), F.sum(amount).alias("billed"), F.sum(owed).alias("outstanding")
+    )
+    answers = feedback.groupBy("PatientID").agg(F.avg("SatisfactionScore").alias("avg_satisfaction"))
+    joined = patients.select("PatientID")
+    for table in (seen, billed, answers):
+        joined = joined.join(table, "PatientID", "left")
+
+    def count(name: str):
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    def money(name: str):
+        return F.coalesce(name, F.lit(0)).cast("decimal(20,2)").alias(name)
+
+    return joined.select(
+        "PatientID", *map(count, ["appointments", "completed", "no_shows"]), "last_visit", "main_clinician",
+        count("invoices"), money("billed"), money("outstanding"), "avg_satisfaction",
+    )
+
+
 # --- over the master table -----------------------------------------------------------
 
 
