@@ -28,8 +28,6 @@ from carelens.llm.training import TRAINING_ROWS, calibration, labelled_sample, l
 PREFIXES = (4, 5)
 # Labelled windows of this many words train the field.
 WINDOW = 32
-# Runs of plain words longer than this change nothing further.
-LONGEST_RUN = 512
 # Log odds below this all mean "no toxic word"; mislabelled documents there must not flatten the calibration.
 LEAST_EVIDENCE = -4.0
 
@@ -70,9 +68,9 @@ class ToxicityModel:
         many = np.diff(first_hit)
         before = np.where(np.arange(len(word)) == first_hit[doc], place, np.diff(word, prepend=0) - 1)
         after = words.first[doc + 1] - word - 1
-        runs = _powers(np.exp(self.steps + [0, self.bias]))
+        plain = np.exp(self.steps + [0, self.bias])
         step = np.exp(np.clip(self.steps + np.stack([0 * weight, weight + self.bias], 1)[:, None], -50, 50))
-        into = runs[np.minimum(before, LONGEST_RUN)] @ step  # across the plain words, then onto this one
+        into = _powers(plain, before) @ step  # across the plain words, then onto this one
         ahead, back = np.zeros((len(word), 2)), np.zeros((len(word), 2))
         order = np.argsort(-many, kind="stable")
         most = int(many.max(initial=0))
@@ -84,7 +82,7 @@ class ToxicityModel:
             ahead[now] = new / new.sum(1, keepdims=True)
         for k in range(most):
             now = first_hit[order[: alive[k]] + 1] - 1 - k
-            new = np.einsum("nij,nj->ni", into[now + 1], back[now + 1]) if k else runs[np.minimum(after[now], LONGEST_RUN)].sum(2)
+            new = np.einsum("nij,nj->ni", into[now + 1], back[now + 1]) if k else _powers(plain, after[now]).sum(2)
             back[now] = new / new.sum(1, keepdims=True)
         both = ahead * back
         return word, both[:, 1] / both.sum(1)
@@ -97,14 +95,17 @@ class ToxicityModel:
         return np.maximum(log_odds(1 - none), LEAST_EVIDENCE), word, p
 
 
-def _powers(matrix: np.ndarray) -> np.ndarray:
-    """Powers 0..LONGEST_RUN of a matrix, each scaled to sum to one."""
-    out = np.empty((LONGEST_RUN + 1, 2, 2))
-    out[0] = np.eye(2) / 2
-    for k in range(LONGEST_RUN):
-        new = out[k] @ matrix
-        out[k + 1] = new / new.sum()
-    return out
+def _powers(matrix: np.ndarray, exponents: np.ndarray) -> np.ndarray:
+    """The matrix to the power of each exponent, by repeated squaring, scaled to sum to one."""
+    known, which = np.unique(exponents, return_inverse=True)
+    out, square = np.tile(np.eye(2) / 2, (len(known), 1, 1)), matrix / matrix.sum()
+    for bit in range(int(known.max(initial=0)).bit_length()):
+        now = known >> bit & 1 == 1
+        new = out[now] @ square
+        out[now] = new / new.sum((1, 2), keepdims=True)
+        square = square @ square
+        square /= square.sum()
+    return out[which]
 
 
 def _labelled_words(texts: pa.Array, labels: np.ndarray) -> Iterator[tuple[Words, np.ndarray]]:

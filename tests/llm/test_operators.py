@@ -276,6 +276,24 @@ def test_marginals_match_enumeration_of_all_taggings(spark):
     assert np.allclose(found, (toxic / total)[[1, 4, 5]])
 
 
+def test_marginals_across_very_long_runs():
+    index = toxicity.HashIndex([toxicity.split_words(toxicity.pa.array(["bad"])).hashes()[0]])
+    steps = np.array([[0.0, -8.0], [-8.0, 0.0]])  # tags seldom change, so words matter from afar
+    model = toxicity.ToxicityModel(index, np.array([9.0]), -0.002, steps)
+    words = ["fine"] * 700 + ["bad"] + ["fine"] * 3000 + ["bad"] + ["fine"] * 900
+    weights = np.exp([[0, model.bias + 9.0 * (word == "bad")] for word in words])
+    ahead, back = [np.array([1.0, 0.0])], [np.ones(2)]
+    for weight in weights:
+        ahead.append(ahead[-1] @ np.exp(steps) * weight)
+        ahead[-1] /= ahead[-1].sum()
+    for weight in weights[::-1]:
+        back.append(np.exp(steps) @ (weight * back[-1]))
+        back[-1] /= back[-1].sum()
+    both = np.array(ahead[1:]) * np.array(back[-2::-1])
+    at, found = model.marginals(toxicity.split_words(toxicity.pa.array([" ".join(words)])))
+    assert at.tolist() == [700, 3701] and np.allclose(found, (both[:, 1] / both.sum(1))[at], atol=1e-9)
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = _labelled(spark, lambda text: text.upper().replace(" ", "!! "))
     good = labels.select("doc_id", (1 - F.col("bad")).alias("bad"))
