@@ -61,7 +61,8 @@ def links(known: DataFrame) -> DataFrame:
     # A fingerprint is small but makes 65 rows, so partitions are set by number and not by size,
     # and rows go to their entry's partition before they are aggregated: few meet earlier.
     parts = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tables = known.select("bits").repartition(parts, "bits").select("bits", member).select(
+    # By a hash of the bits: rows that are already spread by the bits themselves would stay where they are.
+    tables = known.select("bits").repartition(parts, F.xxhash64("bits")).select("bits", member).select(
         changed.alias("entry"),
         F.expr("CASE WHEN member = 0 THEN 0L ELSE shiftleft(1L, member - 1) END").alias("change"),
         F.expr("CASE WHEN member = 0 THEN 1 ELSE 0 END").alias("itself"),
