@@ -37,7 +37,6 @@ from carelens import schemas
 from carelens.functions import parse_mixed_date
 from carelens.operators import cleaning
 from carelens.operators.measures import rows, sum0
-from carelens.operators.small import broadcast_if_small
 from carelens.sources.store import TableStore, Version
 from carelens.streaming.store import overwrite_partitions, read_if_exists
 
