@@ -102,6 +102,52 @@ def split_words(column: pa.Array, keep: np.ndarray = ALNUM, lower: bool = True)
     return Words(data, at, start, np.flatnonzero(closes) + 1, np.searchsorted(start, at))
 
 
+@dataclass
+class LongWords:
+    """Words of a slice and what was made of them; bytes count from each text's begin."""
+
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray  # index of each document's first word, and the end
+    made: tuple[np.ndarray, ...]
+
+
+def split_long(
+    column: pa.Array, make: Callable[[Words], tuple[np.ndarray, ...]], keep: np.ndarray = ALNUM, most: int = 2 * SLICE_BYTES
+) -> LongWords:
+    """Lower-case words of every row, and arrays that ``make`` gives for them, one value a word.
+
+    A text of more than ``most`` bytes is taken in pieces that end between words, so
+    only the results grow with its length.
+    """
+    data, at = column_bytes(column)
+    if len(data) <= most:
+        words = split_words(column, keep)
+        origin = np.repeat(at[:-1], words.count)
+        return LongWords(words.start - origin, words.end - origin, words.first, make(words))
+    starts, ends, counts, made = [], [], [], []
+    for begin, stop in zip(at[:-1].tolist(), at[1:].tolist()):
+        count, first = 0, begin
+        while first < stop:
+            last = min(first + most, stop)
+            while last < stop and keep[data[last]]:  # to the end of the word
+                run = keep[data[last : last + most]]
+                last += len(run) if run.all() else int(np.argmin(run))
+            piece = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), 1, [None, pa.py_buffer(np.array([0, last - first], np.int64)), pa.py_buffer(data[first:last])]
+            )
+            words = split_words(piece, keep)
+            made.append(make(words))
+            starts.append(words.start + first - begin)
+            ends.append(words.end + first - begin)
+            count += len(words.start)
+            first = last
+        counts.append(count)
+    return LongWords(
+        np.concatenate(starts), np.concatenate(ends), np.cumsum([0, *counts]), tuple(map(np.concatenate, zip(*made)))
+    )
+
+
 def hash_word(word: str) -> int:
     """The hash that ``Words.hashes`` gives this lower-case word."""
     words = split_words(pa.array([word]), SOLID, lower=False)

@@ -78,10 +78,8 @@ def test_license_places_match_brute_force(docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
-@pytest.mark.parametrize("block", [1 << 20, 20])
-def test_benchmark_words_match_brute_force(spark, docs, empty, monkeypatch, block):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)  # one automaton, and one for each item
-    items = [(1, ITEM), (2, "naïve"), (3, None), (4, ""), (10, "Two words"), (11, ITEM)]
+def test_benchmark_words_match_brute_force(spark, docs, empty):
+    items = [(1, ITEM), (2, "naïve"), (3, None), (4, ""), (10, "Two words"), (11, ITEM), (12, "words " + ITEM)]
     found = by_id(decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")))
     for n, text in enumerate(TEXTS):
         words, hit, names = LETTERS.findall(lower(text or "")), set(), set()
@@ -96,6 +94,54 @@ def test_benchmark_words_match_brute_force(spark, docs, empty, monkeypatch, bloc
     span = found[12].spans[0]
     assert TEXTS[12][span.start : span.end] == ITEM.upper()
     assert decontamination.find_contamination(empty, spark.createDataFrame(items, "item_id long, text string")).count() == 0
+    nothing = decontamination.find_contamination(docs, spark.createDataFrame([], "item_id long, text string")).collect()
+    assert len(nothing) == len(TEXTS) and not any(r.n_hit or r["items"] for r in nothing)
+
+
+@pytest.mark.parametrize("window", [1, 3, 13, 20])
+def test_automaton_finds_every_window(window):
+    draw = random.Random(window)
+    letters = "abc" if window < 13 else "ab"
+
+    def words(n):
+        return [draw.choice(letters) for _ in range(n)]
+
+    items = [words(draw.randrange(1, 60)) for _ in range(30)] + [["a"] * 50, ["c"], ["b", "a"]]
+    text = [*words(700), *items[3], "zz", *items[4], *["a"] * 300, "b"]
+    hashed = {w: np.uint64(hash(w) & (1 << 62) - 1) for w in {*"abc", "zz"}}
+    arrays = decontamination.build_automaton([np.array([hashed[w] for w in i]) for i in items], [str(n) for n in range(len(items))], window)
+    automaton = decontamination.Automaton(arrays, window)
+    numbers = decontamination._numbers(arrays["vocabulary"], np.array([hashed[w] for w in text]))
+    found = defaultdict(set)
+    for first, end, code in zip(*(column.tolist() for column in automaton.matches(numbers))):
+        found[first, end] |= {*automaton.items(np.array([code]))}
+    expected = defaultdict(set)
+    for n, item in enumerate(items):
+        for part in {tuple(item[i : i + window]) for i in range(max(1, len(item) - window + 1))}:
+            for i in range(len(text) - len(part) + 1):
+                if tuple(text[i : i + len(part)]) == part:
+                    expected[i, i + len(part)].add(str(n))
+    assert found == expected
+
+
+def test_a_large_benchmark_takes_one_pass(spark):
+    draw = random.Random(8)
+    vocabulary = [f"w{n}" for n in range(5000)]
+    items = [(n, " ".join(draw.choices(vocabulary, k=60))) for n in range(5000)] + [(None, "an item without any id")]
+    assert sum(len(text) for _, text in items) > 1 << 20
+    texts = [(n, " ".join(draw.choices(vocabulary, k=30)) + "; " + items[n * 7][1][:150].upper() + " end") for n in range(300)]
+    texts += [(300, "Here is an item without any id."), (301, " ".join(t for _, t in items))]
+    found = by_id(decontamination.find_contamination(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ))
+    for n in range(300):
+        whole = [w for w in items[n * 7][1][:150].split(" ")]
+        cut = whole[-1] not in items[n * 7][1].split(" ")[len(whole) - 1 : len(whole)]
+        assert (found[n].n_hit, found[n]["items"]) == (len(whole) - cut, [str(n * 7)])
+    assert (found[300].n_hit, found[300]["items"]) == (5, [])
+    assert (found[301].n_hit, len(found[301]["items"])) == (found[301].n_words, 5000)
+    span = found[301].spans[0]
+    assert (span.start, span.end) == (0, len(texts[301][1]))
 
 
 def expected_ids(end):
