@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens import schemas
 from carelens.operators import cleaning
 from carelens.operators.master import build_master as _build_master
-from carelens.plans import analyses, approx, bi, cube, dashboard, loading, pipeline, release, reports, star
+from carelens.plans import analyses, approx, bi, cube, dashboard, forecast, loading, pipeline, release, reports, retention, star
 from carelens.session import checkpointed, work_dir
 from carelens.sources import TableStore, read_star, read_table, read_visits_raw
 
@@ -210,6 +210,13 @@ def build_master(spark, data_dir, out_dir: str | None = None):
     return pipeline.export_star(spark, data_dir, out_dir or work_dir(spark, "build_master"))
 
 
+def retention_purge(spark, data_dir, keep_days: int = 365, out_dir: str | None = None):
+    """Store the patient, appointment, invoice and survey tables, delete expired patients from them, and return the log."""
+    store, tables = TableStore(spark, out_dir or work_dir(spark, "retention_purge")), read_star(spark, data_dir)
+    store.replace(**{name: tables[name] for name in retention.TABLES})
+    return retention.purge_patients(store, keep_days)
+
+
 def deidentified_extract(spark, data_dir, secret: bytes | str | None = None, out_dir: str | None = None):
     """Write the master table without anything that reveals a patient, replacing an earlier extract, and return it."""
     store = TableStore(spark, out_dir or work_dir(spark, "deidentified_extract"))
@@ -281,6 +288,7 @@ def revenue_by_insurance(spark, data_dir):
 patient_cohort_retention = over_visits(analyses.patient_cohort_retention)
 waiting_list = over_visits(analyses.waiting_list)
 care_pathways = over_visits(analyses.care_pathways)
+booking_forecast = over_visits(forecast.booking_forecast)
 
 
 def billing_reconciliation(spark, data_dir):
