@@ -213,6 +213,28 @@ def test_packed_sequences_hold_every_id_once(docs, empty):
     assert packing.pack_sequences(empty, read_tokenizer(), 1).count() == 0
 
 
+@pytest.mark.parametrize("most", [300, 1500, 2048, 9000])
+def test_most_documents_that_fit_stay_whole(most):
+    draw = np.random.default_rng(most)
+    sizes = draw.integers(1, most + 1, 3000)
+    packer = packing.Packer(2048, 0, 32)
+    for key, size in enumerate(sizes.tolist()):
+        packer.add(key, np.arange(size, dtype=np.uint32))
+    packer.finish()
+    own, used = defaultdict(list), defaultdict(int)
+    for key, start, length, total, sequence, offset, ids in packer.taken():
+        assert (total, len(ids), offset) == (sizes[key], 4 * length, used[sequence])
+        own[key] += [(start, np.frombuffer(ids, np.uint32))]
+        used[sequence] += length
+    for key, size in enumerate(sizes.tolist()):
+        parts = [ids for _, ids in sorted(own[key], key=lambda p: p[0])]
+        assert np.array_equal(np.concatenate(parts), np.arange(size))
+    assert max(used.values()) <= 2048
+    assert sum(2048 - n for n in used.values() if n & (n - 1)) < 0.02 * sizes.sum()
+    fitting = [len(own[key]) for key, size in enumerate(sizes) if size <= 2048]
+    assert np.mean(np.array(fitting) == 1) > 0.8
+
+
 def test_text_statistics_match_brute_force(docs, empty):
     found = by_id(rules.quality_votes(docs))
     for n, text in enumerate(TEXTS):
