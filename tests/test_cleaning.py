@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from carelens import schemas
 from carelens.operators import cleaning
-from carelens.plans import analyses, dashboard, reports
+from carelens.plans import analyses, dashboard, pipeline, reports
 from carelens.sources import read_visits_raw
-from tests.fixtures import raw_frame
+from tests.fixtures import EDGE_ROWS, raw_frame
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,20 @@ def test_audit_on_edge_rows(spark):
     }
 
 
+def test_repeats_are_looked_for_after_one_shuffle(spark):
+    # Before the shuffle, a task would have to remember every booking it scans.
+    plan = cleaning.clean_visits(raw_frame(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+@pytest.mark.parametrize("rows", [EDGE_ROWS, []], ids=["edge", "empty"])
+def test_a_run_stores_the_cleaned_table_once(spark, scratch, rows):
+    raw = raw_frame(spark, rows)
+    cleaned, audit = pipeline.clean_and_audit(spark, raw, scratch)
+    assert sorted(os.listdir(scratch)) == ["cleaning_audit", "visits"]
+    assert cleaned.count() == cleaning.clean_visits(raw).count() and audit.collect() == cleaning.cleaning_audit(raw).collect()
+
+
 def test_audit_on_empty_input_is_zeros(spark):
     empty = spark.createDataFrame([], schemas.VISITS_RAW)
     audit = cleaning.cleaning_audit(empty).collect()
