@@ -251,8 +251,7 @@ class CleanVisitsStream:
         valid = cleaning.drop_invalid_ages(fixed)
         named = cleaning.backfill_names(valid, donors)
         scored = cleaning.null_unattended_scores(named)
-        deduped = scored.dropDuplicates(schemas.DEDUP_COLUMNS)
-        return cleaning.add_derived(deduped).withColumn(MONTH_KEY, month_key(F.col("appointment_date")))
+        return cleaning.add_derived(cleaning.drop_exact_duplicates(scored)).withColumn(MONTH_KEY, month_key(F.col("appointment_date")))
 
     # -- results -------------------------------------------------------------------
     def visits(self) -> DataFrame:
