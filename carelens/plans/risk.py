@@ -25,6 +25,9 @@ KNOWN_NUMBERS = ["session_duration_mins", "session_fee", "wait_time_days", "pati
 # Upper bounds of the steps that let a number matter in other ways than in proportion.
 STEPS = {"wait_time_days": [0, 3, 7, 14, 21, 30], "session_fee": [300, 500, 800, 1200, 1500], "patient_age": [18, 25, 35, 45, 55, 65]}
 
+# Stands for a missing id, and is none that a patient can have. Leaving such bookings out instead would
+# make Spark read and shuffle the log a second time, as both sides of the join must need the same rows.
+NO_PATIENT = "\0"
 # Earlier bookings that a patient's own record must outweigh.
 USUAL_WEIGHT = 5.0
 # Effects are expected to be about a tenth of a standard unit; more of them show as bookings grow in number.
@@ -37,15 +40,15 @@ def earlier_attendance(bookings: DataFrame, known_until: Column) -> DataFrame:
 
     Outcomes from ``known_until`` on don't count. Bookings are added up per day
     first, so an id that very many bookings share has no more rows to order than
-    there are days.
+    there are days. Bookings without a patient id stand under ``NO_PATIENT``.
     """
     known = F.col("appointment_date") < known_until
-    days = bookings.where(F.col("patient_id").isNotNull()).groupBy("patient_id", "appointment_date").agg(
+    days = bookings.groupBy("patient_id", "appointment_date").agg(
         F.count_if(known).alias("n"), F.count_if(known & ~F.col("attended")).alias("missed")
     )
     before = Window.partitionBy("patient_id").orderBy("appointment_date").rowsBetween(Window.unboundedPreceding, -1)
     return days.select(
-        F.col("patient_id").alias("_patient"), F.col("appointment_date").alias("_day"),
+        F.coalesce("patient_id", F.lit(NO_PATIENT)).alias("_patient"), F.col("appointment_date").alias("_day"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"), F.coalesce(F.sum("missed").over(before), F.lit(0)).alias("missed"),
     )
 
@@ -56,20 +59,25 @@ def _step(column: str) -> Column:
     return above.cast("string").alias(f"{column}_step")
 
 
-def with_features(bookings: DataFrame, known_until: Column, usual: float) -> DataFrame:
-    """Add ``features``: what is known about each booking when it is made.
+def with_record(bookings: DataFrame, known_until: Column) -> DataFrame:
+    """Add the patient's ``earlier`` bookings and how many of them were ``missed``; 0 without a patient id."""
+    record = earlier_attendance(bookings, known_until)
+    joined = bookings.join(record, (F.col("patient_id") == F.col("_patient")) & (F.col("appointment_date") == F.col("_day")), "left")
+    return joined.select(*bookings.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("earlier", "missed")])
+
+
+def with_features(bookings: DataFrame, usual: float) -> DataFrame:
+    """Add ``features`` to bookings with their patient's record: what is known about each when it is made.
 
     Texts are hashed, so a value never seen in training is just another one, and a
     missing value adds nothing.
     """
-    record = earlier_attendance(bookings, known_until)
-    joined = bookings.join(record, (F.col("patient_id") == F.col("_patient")) & (F.col("appointment_date") == F.col("_day")), "left")
-    earlier, missed = F.coalesce("earlier", F.lit(0)), F.coalesce("missed", F.lit(0))
+    earlier, missed = F.col("earlier"), F.col("missed")
     share = (missed + usual * USUAL_WEIGHT) / (earlier + USUAL_WEIGHT)
     made = {
         "record": F.ln(share / (1 - share)), "is_new": (earlier == 0).cast("string"), "weekday": F.dayofweek("appointment_date").cast("string"),
     }
-    known = joined.select(*bookings.columns, *[value.alias(name) for name, value in made.items()], *map(_step, STEPS))
+    known = bookings.select(*bookings.columns, *[value.alias(name) for name, value in made.items()], *map(_step, STEPS))
     columns = [*KNOWN_TEXTS, *KNOWN_NUMBERS, *made, *[f"{c}_step" for c in STEPS]]
     return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES).transform(known)
 
@@ -81,17 +89,16 @@ def score_no_shows(bookings: DataFrame, score_from: str | dt.date = SCORE_FROM)
     every booking gets the same probability.
     """
     start = F.lit(str(score_from)).cast("date")
-    bookings = checkpointed(
-        bookings.where(F.col("appointment_date").isNotNull())
-        .select("patient_id", "appointment_date", "attended", *KNOWN_TEXTS, *KNOWN_NUMBERS), "no_show_risk"
-    )
+    dated = bookings.where(F.col("appointment_date").isNotNull())
+    known = dated.select("patient_id", "appointment_date", "attended", *KNOWN_TEXTS, *KNOWN_NUMBERS)
+    bookings = checkpointed(with_record(known, start), "no_show_risk")
     past = F.col("appointment_date") < start
     n, missed = bookings.where(past).agg(F.count("*"), F.count_if(~F.col("attended"))).first()
     usual, least = (missed + 1) / (n + 2), 1 / (n + 2)
     ahead = ["patient_id", "appointment_date", "therapist_id", "appointment_type"]
     if missed in (0, n):
         return bookings.where(~past).select(*ahead, F.lit(usual).alias("no_show_probability"))
-    known = with_features(bookings, start, usual)
+    known = with_features(bookings, usual)
     trainer = LogisticRegression(labelCol="missed", regParam=1 / (n * EXPECTED_EFFECT**2), maxIter=50)
     model = trainer.fit(known.where(past).select("features", (~F.col("attended")).cast("double").alias("missed")))
     chance = vector_to_array("probability")[1]

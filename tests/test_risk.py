@@ -95,3 +95,12 @@ def test_every_recent_booking_is_scored(spark, small_dir):
     expected = jobs.visits(spark, small_dir).where(F.col("appointment_date") >= START)
     scores = risk.no_show_risk(spark, small_dir)
     assert scores.count() == expected.count() and scores.where("no_show_probability IS NULL").count() == 0
+
+
+def test_record_and_bookings_share_one_shuffle_of_the_log(spark, small_dir):
+    dated = jobs.visits(spark, small_dir).where(F.col("appointment_date").isNotNull())
+    joined = risk.with_record(dated, F.lit(START))
+    rows = joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan and plan.count("FileScan") == 1
+    assert len(rows) == dated.count() and all(r.earlier == r.missed == 0 for r in rows if r.patient_id is None)
