@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from carelens import schemas
 from carelens.plans import jobs, pipeline
-from carelens.sources import TableStore, read_csv_table, read_visits_raw, write_csv
+from carelens.sources import TableStore, read_csv_table, read_visits_raw, sinks, write_csv
 from tests.compare import diff_rows
 
 TEXTS = ["a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "\n", " padded\t", "back\\slash", '\\"', "'", "é日本😀", "#x", "NULL", "null", "a;b|c", ',"\n,"']
@@ -53,3 +55,10 @@ def test_report_run_over_csv_logs(spark, small_dir, scratch):
     revenue = [totals[name][1] for name in ("clean_visits", "bi_export", "executive_summary", "business_insights")]
     assert revenue == pytest.approx([revenue[0]] * 4)
     assert totals["cleaning_audit"][1] is None and totals["therapist_lookup"][1] is None
+
+
+def test_written_files_are_compressed_and_of_limited_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_CSV_FILE", 10)
+    sinks.write_csv(spark.range(25).coalesce(1), f"{scratch}/t")
+    assert len(glob.glob(f"{scratch}/t/*.csv.gz")) == 3
+    assert spark.read.option("header", True).csv(f"{scratch}/t").count() == 25
