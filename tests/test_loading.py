@@ -114,3 +114,12 @@ def test_parts_that_are_not_rewritten_stay(spark, scratch):
         version.publish()
     latest = store.latest()
     assert sorted(r.id for r in latest.read(["p0", "p1", "p2"], rows.select("id").schema).collect()) == [0, 2, 3, 5, 9, 9]
+
+
+def test_parts_are_written_side_by_side_instead_of_sorted(spark, scratch, monkeypatch):
+    name, seen, writer = "spark.sql.maxConcurrentOutputFileWriters", [], type(spark.range(1).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: (seen.append(int(spark.conf.get(name))), write(self, path)))
+    before = spark.conf.get(name)
+    TableStore(spark, scratch).new_version().write_parts(spark.range(6), "id", str)
+    assert seen[0] > 1 and spark.conf.get(name) == before
