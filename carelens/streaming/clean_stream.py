@@ -30,6 +30,8 @@ distinct fees, therapist ids and months, never the number of rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ from carelens import schemas
 from carelens.functions import parse_mixed_date
 from carelens.operators import cleaning
 from carelens.operators.measures import rows, sum0
+from carelens.plans.pipeline import CONCURRENT_WRITES
 from carelens.sources.store import TableStore, Version
 from carelens.streaming.store import overwrite_partitions, read_if_exists
 
@@ -152,29 +155,31 @@ class CleanVisitsStream:
         version = self.tables.new_version(keep_tables=True)
         landed = self._landed(version)
         last = max((int(name.split("/")[2]) for name in landed), default=0)
-        earlier = [name for name in landed if int(name.split("/")[2]) != last]
-        cleaned = [name for name in version.tables if name.startswith(f"{CLEANED}/")]
-        merged = [
-            (earlier, schemas.VISITS_RAW, month_key(parse_mixed_date()), lambda month: f"{LANDED}/{month}/{MERGED}"),
-            (cleaned, schemas.VISITS, month_key(F.col("appointment_date")), lambda month: f"{CLEANED}/{month}"),
-        ]
-        for names, schema, month, name in merged:
-            rows_read = version.read(names, schema).withColumn(MONTH_KEY, month)
-            for old in names:
+        merged: dict[str, list[str]] = {}
+        for name in version.tables:
+            kind, month, *batch = name.split("/")
+            if kind == CLEANED:
+                merged[name] = [name]
+            elif int(batch[0]) != last:
+                merged.setdefault(f"{LANDED}/{month}/{MERGED}", []).append(name)
+
+        def merge(name: str) -> None:
+            schema = schemas.VISITS if name.startswith(f"{CLEANED}/") else schemas.VISITS_RAW
+            version.write(name, self._in_few_files(version.read(merged[name], schema), rows_per_file))
+
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            list(pool.map(merge, merged))
+        for name, parts in merged.items():
+            for old in set(parts) - {name}:
                 del version.tables[old]
-            version.write_parts(self._in_few_files(rows_read, rows_per_file), MONTH_KEY, name, files=("_file",))
         version.publish()
         self.tables.remove_replaced()
 
     def _in_few_files(self, df: DataFrame, rows_per_file: int) -> DataFrame:
-        """``df`` dealt out so that each month's rows come to few tasks, one for every file."""
-        # One entry per month: small enough to stand in the plan.
-        files = {month: -(-n // rows_per_file) for month, n in df.groupBy(MONTH_KEY).count().collect()}
-        if not files:
-            return df.withColumn("_file", F.lit(0))
-        count = F.create_map(*[F.lit(x) for pair in files.items() for x in pair])[F.col(MONTH_KEY)]
-        file = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count).cast("int")
-        return df.withColumn("_file", file).repartition(MONTH_KEY, "_file")
+        """One month's rows in as many tasks as they need files. Tasks read the small files one after
+        another; rows are dealt out anew only if there are too few files to share."""
+        files = max(1, -(-df.count() // rows_per_file))
+        return df.coalesce(files) if df.rdd.getNumPartitions() >= files else df.repartition(files)
 
     def files_per_month(self) -> DataFrame:
         """Bookings and data files of every month of the cleaned table."""

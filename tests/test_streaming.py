@@ -162,6 +162,14 @@ def test_compaction_merges_files_and_keeps_every_row(spark, small_dir, scratch):
     assert {r.files for r in job.files_per_month().collect()} == {1}
 
 
+def test_small_files_are_merged_without_a_shuffle(spark, scratch):
+    job = CleanVisitsStream(spark, f"{scratch}/landing", f"{scratch}/store")
+    spark.range(50).repartition(5).write.parquet(f"{scratch}/month")
+    merged = job._in_few_files(spark.read.parquet(f"{scratch}/month"), 1000)
+    assert merged.rdd.getNumPartitions() == 1
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_merge_leaves_the_table(spark, scratch, monkeypatch):
     job = CleanVisitsStream(spark, f"{scratch}/landing", f"{scratch}/store")
     job.process_batch(raw_frame(spark), 0)
