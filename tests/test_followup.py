@@ -75,6 +75,13 @@ def test_moves_between_departments_by_hand(spark):
     assert sorted(map(tuple, found.collect())) == [("A", "A", 2, 1, 5.0, 2 / 3), ("A", "B", 1, 1, 2.0, 1 / 3), ("B", "A", 1, 1, 4.0, 1.0)]
 
 
+def test_tasks_that_order_patient_days_have_a_fixed_length(spark, monkeypatch):
+    monkeypatch.setattr(analyses, "DAYS_PER_TASK", 10)
+    days = spark.range(95).withColumnRenamed("id", "patient_id")
+    assert analyses.by_patient(days).rdd.getNumPartitions() == 10
+    assert analyses.by_patient(days.limit(0)).rdd.getNumPartitions() == 1
+
+
 def appointment(key, patient, clinician, status, day=1, session="Therapy"):
     return (key, patient, clinician, DAY(2024, 1, day), 30, status, session)
 
