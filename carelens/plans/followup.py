@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelens.plans.analyses import by_patient
 from carelens.plans.jobs import visits
 from carelens.session import checkpointed
 from carelens.sources import read_table
@@ -25,7 +26,7 @@ def care_episodes(spark: SparkSession, data_dir: str, gap_days: int = 90) -> Dat
     in_order = Window.partitionBy("patient_id").orderBy("appointment_date")
     pause = F.datediff("appointment_date", F.lag("appointment_date").over(in_order))
     numbered = (
-        days.where(F.col("patient_id").isNotNull())
+        by_patient(days.where(F.col("patient_id").isNotNull()))
         .withColumn("_starts", F.when(pause <= gap_days, 0).otherwise(1))
         .withColumn("episode", F.sum("_starts").over(in_order).cast("int"))
     )
