@@ -121,5 +121,5 @@ def test_parts_are_written_side_by_side_instead_of_sorted(spark, scratch, monkey
     write = writer.parquet
     monkeypatch.setattr(writer, "parquet", lambda self, path: (seen.append(int(spark.conf.get(name))), write(self, path)))
     before = spark.conf.get(name)
-    TableStore(spark, scratch).new_version().write_parts(spark.range(6), "id", str)
+    TableStore(spark, scratch).new_version().write_parts(spark.range(6).withColumn("part", F.col("id") % 3), "part", str)
     assert seen[0] > 1 and spark.conf.get(name) == before
