@@ -116,10 +116,17 @@ def test_parts_that_are_not_rewritten_stay(spark, scratch):
     assert sorted(r.id for r in latest.read(["p0", "p1", "p2"], rows.select("id").schema).collect()) == [0, 2, 3, 5, 9, 9]
 
 
-def test_parts_are_written_side_by_side_instead_of_sorted(spark, scratch, monkeypatch):
+PARTED_WRITES = {
+    "parts": lambda df, path: TableStore(df.sparkSession, path).new_version().write_parts(df, "part", str),
+    "table": lambda df, path: TableStore(df.sparkSession, path).new_version().write("t", df, ("part",)),
+}
+
+
+@pytest.mark.parametrize("how", PARTED_WRITES)
+def test_parts_are_written_side_by_side_instead_of_sorted(spark, scratch, monkeypatch, how):
     name, seen, writer = "spark.sql.maxConcurrentOutputFileWriters", [], type(spark.range(1).write)
     write = writer.parquet
     monkeypatch.setattr(writer, "parquet", lambda self, path: (seen.append(int(spark.conf.get(name))), write(self, path)))
     before = spark.conf.get(name)
-    TableStore(spark, scratch).new_version().write_parts(spark.range(6).withColumn("part", F.col("id") % 3), "part", str)
+    PARTED_WRITES[how](spark.range(6).withColumn("part", F.col("id") % 3), scratch)
     assert seen[0] > 1 and spark.conf.get(name) == before
