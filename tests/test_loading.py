@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens import schemas
 from carelens.plans import loading
-from carelens.sources import TableStore
+from carelens.sources import TableStore, write_parquet
 
 DAY = dt.date(2024, 5, 1)
 
@@ -119,6 +119,7 @@ def test_parts_that_are_not_rewritten_stay(spark, scratch):
 PARTED_WRITES = {
     "parts": lambda df, path: TableStore(df.sparkSession, path).new_version().write_parts(df, "part", str),
     "table": lambda df, path: TableStore(df.sparkSession, path).new_version().write("t", df, ("part",)),
+    "folder": lambda df, path: write_parquet(df, path, partition_by=["part"]),
 }
 
 
